@@ -25,7 +25,7 @@ def week_monday(day: Column) -> Column:
 
 def parse_utc_minutes(text: Column) -> Column:
     """Parse 'MM/DD/YYYY HH:MM' as a UTC timestamp; null when the text is not such a time."""
-    shaped = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}$")
+    shaped = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4} [0-9]{2}:[0-9]{2}\z")
     parsed = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("MM/dd/yyyy HH:mm Z"))
     return F.when(shaped, parsed)
 
