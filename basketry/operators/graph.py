@@ -1,8 +1,9 @@
 """Connected components of an edge table by iterated minimum-label propagation.
 
 Every node starts with its own label; each round a node takes the smallest label among itself and
-its neighbours. The loop stops when no label changes (one count per round comes back to the
-driver). Lineage is cut by a reliable checkpoint every few rounds.
+its neighbours. The loop stops when no label changes (one emptiness test per round comes back to
+the driver). Every round is written to the reliable checkpoint folder, which cuts the lineage and
+survives executor loss.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from pyspark.sql import functions as F
 
 from basketry.session import reliable_checkpoint
 
-_CHECKPOINT_EVERY = 3
-
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """(node, component) where component is the smallest node of the node's component.
@@ -25,14 +24,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
             .distinct())
     both = reliable_checkpoint(both)
     labels = reliable_checkpoint(nodes.select("node", F.col("node").alias("label")).distinct())
-    for round_no in range(1, max_rounds + 1):
+    for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         best = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("new_label")))
-        joined = labels.join(best, "node")
-        changed = joined.where(F.col("new_label") < F.col("label"))
-        labels_next = joined.select("node", F.col("new_label").alias("label"))
-        labels_next = reliable_checkpoint(labels_next) if round_no % _CHECKPOINT_EVERY == 0 else labels_next.persist()
-        if changed.isEmpty():
-            return labels_next.select("node", F.col("label").alias("component"))
-        labels = labels_next
+        # Each round is written once, so the change test and the next round read the same labels.
+        joined = reliable_checkpoint(labels.join(best, "node"))
+        labels = joined.select("node", F.col("new_label").alias("label"))
+        if joined.where(F.col("new_label") < F.col("label")).isEmpty():
+            return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected components did not converge")

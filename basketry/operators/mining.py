@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.tidsets import check_min_support
@@ -121,7 +121,13 @@ def frequent_itemsets(pairs: DataFrame, min_support: int, min_size: int = 1, max
     keys = list(segments)
     parts = [lvl.supports.select(*keys, "items", F.col("support").cast("long"))
              for lvl in miner.levels(max_size) if lvl.size >= min_size]
-    return _union_or_empty(parts, pairs, keys)
+    if not parts:
+        miner.release()
+        return _empty_sets(pairs, keys)
+    # Written once to the reliable checkpoint folder, so the level caches can be dropped.
+    result = reliable_checkpoint(_union_or_empty(parts, pairs, keys))
+    miner.release()
+    return result
 
 
 def frequent_k_itemsets(pairs: DataFrame, min_support: int, k: int, segments: Sequence[str] = ()) -> DataFrame:
@@ -141,8 +147,11 @@ def frequent_k_occurrences(pairs: DataFrame, min_support: int, k: int, segments:
     keys = list(segments)
     for lvl in miner.levels(k):
         if lvl.size == k:
-            return (lvl.supports.select(*keys, "items", F.col("support").cast("long")),
-                    lvl.rows.select(*keys, "tid", "items"))
+            supports = reliable_checkpoint(lvl.supports.select(*keys, "items", F.col("support").cast("long")))
+            rows = reliable_checkpoint(lvl.rows.select(*keys, "tid", "items"))
+            miner.release()
+            return supports, rows
+    miner.release()
     empty = _empty_sets(pairs, keys)
     return empty, empty.select(*keys, F.lit(None).cast("string").alias("tid"), "items")
 
@@ -193,8 +202,10 @@ def top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
         found.unpersist()
         threshold = max(1, threshold // 4)
     order = [F.desc("support"), F.element_at("items", 1), F.element_at("items", 2)]
-    best = found.orderBy(*order).limit(k)
     # At most k rows, so this window runs on a bounded table.
-    from pyspark.sql import Window
-    return best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
-                       "items", F.col("support").cast("long"))
+    best = found.orderBy(*order).limit(k)
+    ranked = reliable_checkpoint(best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
+                                             "items", F.col("support").cast("long")))
+    found.unpersist()
+    dp.unpersist()
+    return ranked
