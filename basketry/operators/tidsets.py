@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.operators.encoding import dense_numbering
+
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
     """Distinct (tid, item) rows: a repeated line or item counts once per transaction."""
@@ -66,8 +68,14 @@ def pair_candidates(pairs: DataFrame, dictionary: DataFrame, min_support: int) -
     shared = (a.join(b, (F.col("a.tid") == F.col("b.tid")) & (F.col("a.item_id") <= F.col("b.item_id")))
               .groupBy(F.col("a.item_id").alias("lo"), F.col("b.item_id").alias("hi"))
               .agg(sorted_tids("a.tid").alias("tids")))
-    ids = frequent.select("item_id")
-    grid = ids.withColumnRenamed("item_id", "left_id").join(ids.withColumnRenamed("item_id", "right_id"), how="cross")
+    # The grid rows are generated per left item: frequent items are ranked 1..|F| and each left
+    # item explodes the ranks of its partners, which an equi-join on rank turns back into ids.
+    ranked = dense_numbering(frequent.select("item_id"), ["item_id"], "_rank")
+    size = frequent.count()
+    left = ranked.select(F.col("item_id").alias("left_id"),
+                         F.explode(F.sequence(F.lit(1).cast("long"), F.lit(size).cast("long"))).alias("_rank"))
+    right = ranked.select("_rank", F.col("item_id").alias("right_id"))
+    grid = left.join(right, "_rank").drop("_rank")
     lo = F.least("left_id", "right_id")
     hi = F.greatest("left_id", "right_id")
     out = grid.join(shared, (lo == F.col("lo")) & (hi == F.col("hi")), "left")
