@@ -53,6 +53,21 @@ def encode_sets(sets: DataFrame, dictionary: DataFrame, col: str = "items", out:
     return joined.drop("_key").withColumnRenamed("_ids", out)
 
 
+def set_ids(sets: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """(items, ids): for each distinct ascending array of codes, the array of their ids.
+
+    Ids number codes in binary order, so the id array is ascending too. Only the items of the
+    given sets are looked up, so mining can run on the codes and map just its result.
+    """
+    return encode_sets(sets.select("items").distinct(), dictionary, "items", "ids")
+
+
+def _with_ids(sets: DataFrame, dictionary: DataFrame, columns: list[str]) -> DataFrame:
+    """``sets`` with ``items`` (codes) replaced by their ids, keeping ``columns`` in order."""
+    mapped = sets.join(set_ids(sets, dictionary), "items")
+    return mapped.select(*[F.col("ids").alias("items") if c == "items" else F.col(c) for c in columns])
+
+
 # Sources, dictionaries and baskets
 
 def transaction_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +143,9 @@ def frequent_items(spark: SparkSession, tables_dir: str, min_support: int = MIN_
 
 def frequent_k_itemsets(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT, k: int = 3) -> DataFrame:
     """(items, support) of the frequent sets of exactly k item ids."""
-    _, _, encoded = _encoded(spark, tables_dir)
-    return mining.frequent_k_itemsets(encoded, min_support, k)
+    pairs = _pairs(spark, tables_dir)
+    sets = mining.frequent_k_itemsets(pairs, min_support, k)
+    return _with_ids(sets, encoding.item_dictionary(pairs), ["items", "support"])
 
 
 def pair_candidates(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -138,21 +154,21 @@ def pair_candidates(spark: SparkSession, tables_dir: str, min_support: int = MIN
     return tidsets.pair_candidates(pairs, encoding.item_dictionary(pairs), min_support)
 
 
-def _frequent_sets_with_tids(encoded: DataFrame, min_support: int, k: int) -> DataFrame:
-    supports, rows = mining.frequent_k_occurrences(encoded, min_support, k)
-    return mining.with_tidsets(supports, rows).select("items", "support", "tids")
+def _frequent_sets_with_tids(pairs: DataFrame, min_support: int, k: int) -> DataFrame:
+    """(items, support, tids) of the frequent k-sets, items as ids."""
+    supports, rows = mining.frequent_k_occurrences(pairs, min_support, k)
+    sets = mining.with_tidsets(supports, rows)
+    return _with_ids(sets, encoding.item_dictionary(pairs), ["items", "support", "tids"])
 
 
 def frequent_pairs(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(items, support, tids) of the frequent pairs of item ids."""
-    _, _, encoded = _encoded(spark, tables_dir)
-    return _frequent_sets_with_tids(encoded, min_support, 2)
+    return _frequent_sets_with_tids(_pairs(spark, tables_dir), min_support, 2)
 
 
 def frequent_triples(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(items, support, tids) of the frequent three-item sets of item ids."""
-    _, _, encoded = _encoded(spark, tables_dir)
-    return _frequent_sets_with_tids(encoded, min_support, 3)
+    return _frequent_sets_with_tids(_pairs(spark, tables_dir), min_support, 3)
 
 
 def triple_candidates(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
@@ -161,23 +177,25 @@ def triple_candidates(spark: SparkSession, tables_dir: str, min_support: int = M
     Candidates come from a join of the frequent pairs on their shared item; their transactions
     are found by matching the candidates against the baskets (possibly none).
     """
-    _, _, encoded = _encoded(spark, tables_dir)
-    pair_sets = mining.frequent_k_itemsets(encoded, min_support, 2).select("items")
+    pairs = _pairs(spark, tables_dir)
+    pair_sets = mining.frequent_k_itemsets(pairs, min_support, 2).select("items")
     members = pair_sets.select(F.col("items").alias("p"), F.explode("items").alias("shared"))
     a, b = members.alias("a"), members.alias("b")
     unions = (a.join(b, (F.col("a.shared") == F.col("b.shared")) & (F.col("a.p") < F.col("b.p")))
               .select(F.array_sort(F.array_union("a.p", "b.p")).alias("items"))
               .where(F.size("items") == 3).distinct())
-    found = occurrences.set_occurrences(encoded, unions, 3)
+    found = occurrences.set_occurrences(pairs, unions, 3)
     tids = found.groupBy("items").agg(F.sort_array(F.collect_list("tid")).alias("tids"))
-    return (unions.join(tids, "items", "left")
+    sets = (unions.join(tids, "items", "left")
             .select("items", F.coalesce("tids", F.array().cast("array<string>")).alias("tids")))
+    return _with_ids(sets, encoding.item_dictionary(pairs), ["items", "tids"])
 
 
 def itemsets_by_support(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(pos, items, support): frequent triples ranked by support, ties by items."""
-    _, _, encoded = _encoded(spark, tables_dir)
-    sets = mining.frequent_k_itemsets(encoded, min_support, 3).withColumn("_neg", -F.col("support"))
+    pairs = _pairs(spark, tables_dir)
+    found = mining.frequent_k_itemsets(pairs, min_support, 3)
+    sets = _with_ids(found, encoding.item_dictionary(pairs), ["items", "support"]).withColumn("_neg", -F.col("support"))
     ranked = encoding.dense_numbering(sets, ["_neg", "items"], "pos")
     return ranked.select("pos", "items", "support")
 
@@ -192,8 +210,7 @@ def itemset_text_sink(spark: SparkSession, tables_dir: str, min_support: int = M
                       path: str | None = None) -> DataFrame:
     """Write '([ids],support,[tids])' lines of the frequent triples, by support then items."""
     path = path or new_run_dir(spark, "itemset-text")
-    _, _, encoded = _encoded(spark, tables_dir)
-    sets = _frequent_sets_with_tids(encoded, min_support, 3)
+    sets = _frequent_sets_with_tids(_pairs(spark, tables_dir), min_support, 3)
     line = itemset_line(F.col("items"), F.col("support"), F.col("tids")).alias("value")
     write_text(sets, path, line, [F.desc("support"), F.asc("items")])
     return spark.read.text(path)
@@ -202,15 +219,17 @@ def itemset_text_sink(spark: SparkSession, tables_dir: str, min_support: int = M
 def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT,
                       min_size: int = 1, max_size: int | None = None) -> DataFrame:
     """(items, support) of the frequent sets of item ids of every size in range."""
-    _, _, encoded = _encoded(spark, tables_dir)
-    return mining.frequent_itemsets(encoded, min_support, min_size, max_size)
+    pairs = _pairs(spark, tables_dir)
+    sets = mining.frequent_itemsets(pairs, min_support, min_size, max_size)
+    return _with_ids(sets, encoding.item_dictionary(pairs), ["items", "support"])
 
 
 def itemset_occurrences(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(items, tid): one row per frequent triple and transaction holding it."""
-    _, _, encoded = _encoded(spark, tables_dir)
-    _, rows = mining.frequent_k_occurrences(encoded, min_support, 3)
-    return rows.select("items", "tid")
+    pairs = _pairs(spark, tables_dir)
+    supports, rows = mining.frequent_k_occurrences(pairs, min_support, 3)
+    ids = set_ids(supports, encoding.item_dictionary(pairs))
+    return rows.join(ids, "items").select(F.col("ids").alias("items"), "tid")
 
 
 def line_triple_mining(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT,
