@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from basketry.functions.layouts import basket_line, itemset_line, mapping_line
 from basketry.operators import encoding, estimates, mining, occurrences, rules, summaries, tidsets, validation
 from basketry.operators.graph import connected_components
+from basketry.operators.itemsets import distinct_itemsets, itemsets_of_size, with_support
 from basketry.session import new_run_dir
 from basketry.sinks.text import write_table, write_text
 from basketry.sources.tables import basket_lines, invoice_lines, product_catalog
@@ -171,24 +172,35 @@ def frequent_triples(spark: SparkSession, tables_dir: str, min_support: int = MI
     return _frequent_sets_with_tids(_pairs(spark, tables_dir), min_support, 3)
 
 
-def triple_candidates(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
-    """(items, tids): three-item unions of two frequent pairs that share an item.
-
-    Candidates come from a join of the frequent pairs on their shared item; their transactions
-    are found by matching the candidates against the baskets (possibly none).
-    """
-    pairs = _pairs(spark, tables_dir)
+def _triple_candidates(pairs: DataFrame, min_support: int) -> DataFrame:
+    """(items, tids) of the candidate triples in codes."""
     pair_sets = mining.frequent_k_itemsets(pairs, min_support, 2).select("items")
     members = pair_sets.select(F.col("items").alias("p"), F.explode("items").alias("shared"))
     a, b = members.alias("a"), members.alias("b")
     unions = (a.join(b, (F.col("a.shared") == F.col("b.shared")) & (F.col("a.p") < F.col("b.p")))
-              .select(F.array_sort(F.array_union("a.p", "b.p")).alias("items"))
-              .where(F.size("items") == 3).distinct())
+              .select(F.array_sort(F.array_union("a.p", "b.p")).alias("items")))
+    unions = distinct_itemsets(itemsets_of_size(unions, 3))
     found = occurrences.set_occurrences(pairs, unions, 3)
     tids = found.groupBy("items").agg(F.sort_array(F.collect_list("tid")).alias("tids"))
-    sets = (unions.join(tids, "items", "left")
+    return (unions.join(tids, "items", "left")
             .select("items", F.coalesce("tids", F.array().cast("array<string>")).alias("tids")))
-    return _with_ids(sets, encoding.item_dictionary(pairs), ["items", "tids"])
+
+
+def triple_candidates(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """(items, tids): three-item unions of two frequent pairs that share an item.
+
+    Candidates come from a join of the frequent pairs on their shared item; their transactions
+    are found by matching the candidates against the baskets (possibly none).
+    """
+    pairs = _pairs(spark, tables_dir)
+    return _with_ids(_triple_candidates(pairs, min_support), encoding.item_dictionary(pairs), ["items", "tids"])
+
+
+def itemset_support(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """(items, support, tids): every candidate triple with its support, frequent or not (0 included)."""
+    pairs = _pairs(spark, tables_dir)
+    counted = with_support(_triple_candidates(pairs, min_support))
+    return _with_ids(counted, encoding.item_dictionary(pairs), ["items", "support", "tids"])
 
 
 def itemsets_by_support(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:

@@ -83,3 +83,13 @@ def test_set_occurrences_rows(spark):
     want = sorted((s, t) for s in [("A", "B", "C"), ("B",), ("A", "C")] for t in tids_of(rows, s))
     assert got == want
     assert len(baskets_of(rows)) > 0
+
+
+def test_itemset_row_steps(spark):
+    from basketry.operators.itemsets import distinct_itemsets, itemsets_of_size, with_support
+
+    df = spark.createDataFrame([(["A", "B", "C"], ["1", "2"]), (["A", "B", "C"], ["1", "2"]), (["A", "B"], []),
+                                (["A", "B", "C", "D"], ["2"])], "items array<string>, tids array<string>")
+    kept = with_support(distinct_itemsets(itemsets_of_size(df, 3)))
+    assert [(list(r["items"]), r.support) for r in kept.collect()] == [(["A", "B", "C"], 2)]
+    assert with_support(df).where("size(items) = 2").first().support == 0
