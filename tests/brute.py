@@ -1,4 +1,4 @@
-"""Brute-force reference answers over small in-memory baskets."""
+"""Brute-force answers over small in-memory baskets, to check the Spark jobs against."""
 
 from __future__ import annotations
 
