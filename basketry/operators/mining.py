@@ -9,7 +9,10 @@ wanted, are collected only for the survivors.
 
 Skew: counts are partial aggregations, so a product on most transactions is combined map-side
 before any shuffle. Lines are deduplicated per (tid, item) before the tid join, so an invoice with
-very many lines contributes one row per distinct item; adaptive execution splits any remaining
+very many lines contributes one row per distinct item. A transaction with more than
+``split_items`` frequent items is split over several join tasks: its set rows are hashed into
+ceil(n / split_items) parts and its item list is copied to every part, so no task extends more
+than about ``split_items`` rows of one transaction. Adaptive execution splits any remaining
 oversized join partition.
 
 Segments (a country, a month, a channel) are extra key columns: every count, join and semi-join
@@ -30,6 +33,8 @@ from basketry.session import reliable_checkpoint
 
 # Levels between lineage cuts when mining without a size limit.
 _CHECKPOINT_EVERY = 4
+# Frequent items of one transaction handled by one join task.
+SPLIT_ITEMS = 1024
 
 
 @dataclass
@@ -38,16 +43,19 @@ class Level:
 
     size: int
     supports: DataFrame  # (segments..., items, support) of the frequent sets of this size
-    rows: DataFrame      # (segments..., tid, items, last) one row per transaction holding such a set
+    rows: DataFrame      # (segments..., tid, _parts, items, last) one row per transaction holding such a set
 
 
 class LevelwiseMiner:
     """Frequent itemsets of (segments..., tid, item) rows at an absolute, inclusive threshold."""
 
     def __init__(self, pairs: DataFrame, min_support: int, segments: Sequence[str] = (),
-                 tid: str = "tid", item: str = "item"):
+                 tid: str = "tid", item: str = "item", split_items: int = SPLIT_ITEMS):
         check_min_support(min_support)
+        if split_items < 1:
+            raise ValueError("split_items must be at least 1")
         self.min_support = int(min_support)
+        self.split_items = int(split_items)
         self.keys = list(segments)
         cols = [F.col(c) for c in self.keys] + [F.col(tid).alias("tid"), F.col(item).alias("item")]
         self.pairs = (pairs.select(*cols)
@@ -74,8 +82,12 @@ class LevelwiseMiner:
         supports1 = self._keep(supports1)
         if supports1.isEmpty():
             return
-        frequent_pairs = self._keep(self.pairs.join(supports1.select(*keys, "item"), [*keys, "item"], "left_semi"))
-        rows = frequent_pairs.select(*keys, "tid", F.array("item").alias("items"), F.col("item").alias("last"))
+        kept = self.pairs.join(supports1.select(*keys, "item"), [*keys, "item"], "left_semi")
+        # Number of join parts of each transaction, from its count of frequent items.
+        parts = (kept.groupBy(*keys, "tid").agg(F.count(F.lit(1)).alias("_n"))
+                 .select(*keys, "tid", F.ceil(F.col("_n") / F.lit(self.split_items)).cast("int").alias("_parts")))
+        frequent_pairs = self._keep(kept.join(parts, [*keys, "tid"]))
+        rows = frequent_pairs.select(*keys, "tid", "_parts", F.array("item").alias("items"), F.col("item").alias("last"))
         yield Level(1, supports1.select(*keys, F.array("item").alias("items"), "support"), rows)
 
         pair_sets: DataFrame | None = None
@@ -83,8 +95,10 @@ class LevelwiseMiner:
         size = 1
         while max_size is None or size < max_size:
             size += 1
-            nxt = frequent_pairs.select(*keys, "tid", F.col("item").alias("next"))
-            cand = rows.join(nxt, [*keys, "tid"]).where(F.col("next") > F.col("last"))
+            nxt = frequent_pairs.select(*keys, "tid", F.col("item").alias("next"),
+                                        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+            left = rows.withColumn("_part", F.pmod(F.xxhash64("items"), F.col("_parts")).cast("int"))
+            cand = left.join(nxt, [*keys, "tid", "_part"]).where(F.col("next") > F.col("last"))
             if size >= 3:
                 # Apriori pruning: {last, next} and (items without last) + {next} must be frequent.
                 cand = cand.withColumn("_pair", F.array("last", "next")).join(
@@ -93,7 +107,7 @@ class LevelwiseMiner:
                     cand = cand.withColumn(
                         "_sub", F.concat(F.slice("items", 1, size - 2), F.array("next"))).join(
                         previous_sets.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
-            cand = self._keep(cand.select(*keys, "tid", F.concat("items", F.array("next")).alias("items"),
+            cand = self._keep(cand.select(*keys, "tid", "_parts", F.concat("items", F.array("next")).alias("items"),
                                           F.col("next").alias("last")))
             supports = (cand.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
                         .where(F.col("support") >= ms))

@@ -126,4 +126,16 @@ def test_hot_transaction_is_exact(spark):
     rows = rows + hot
     got = collect_sets(mining.frequent_itemsets(pairs_df(spark, rows), 6, max_size=3))
     assert got == frequent(rows, 6, max_size=3)
-    assert any(F is not None for F in got)
+    assert any(len(s) == 3 for s in got)
+
+
+@pytest.mark.parametrize("split_items", [1, 3])
+def test_wide_transactions_split_over_join_tasks(spark, split_items):
+    # With a tiny split size every transaction is cut into parts; the counts must not change.
+    rows = random_rows(15, n_tids=60) + [("HOT", chr(ord("A") + i)) for i in range(12)]
+    miner = mining.LevelwiseMiner(pairs_df(spark, rows), 5, split_items=split_items)
+    got = {}
+    for lvl in miner.levels(4):
+        got.update(collect_sets(lvl.supports))
+    miner.release()
+    assert got == frequent(rows, 5, max_size=4)
