@@ -28,7 +28,6 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.tidsets import check_min_support
 from basketry.session import reliable_checkpoint
 
 # Levels between lineage cuts when mining without a size limit.
@@ -37,6 +36,11 @@ _CHECKPOINT_EVERY = 4
 SPLIT_ITEMS = 1024
 
 
+def check_min_support(min_support: int) -> None:
+    if int(min_support) < 1:
+        raise ValueError(f"min_support must be at least 1, got {min_support}")
+
+
 @dataclass
 class Level:
     """Result of one mining level."""
@@ -223,3 +227,20 @@ def top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
     found.unpersist()
     dp.unpersist()
     return ranked
+
+
+def co_occurring_pairs(pairs: DataFrame, split_items: int = SPLIT_ITEMS) -> DataFrame:
+    """(tid, first, second) for every two distinct items of a transaction, first < second.
+
+    ``pairs`` holds distinct (tid, item) rows. A transaction with more than ``split_items`` items
+    is split over several join tasks as in the level-wise miner.
+    """
+    parts = (pairs.groupBy("tid").agg(F.count(F.lit(1)).alias("_n"))
+             .select("tid", F.ceil(F.col("_n") / F.lit(int(split_items))).cast("int").alias("_parts")))
+    sized = pairs.join(parts, "tid")
+    left = sized.select("tid", F.col("item").alias("first"),
+                        F.pmod(F.xxhash64("item"), F.col("_parts")).cast("int").alias("_part"))
+    right = sized.select("tid", F.col("item").alias("second"),
+                         F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    return (left.join(right, ["tid", "_part"]).where(F.col("first") < F.col("second"))
+            .select("tid", "first", "second"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.encoding import dense_numbering
+from basketry.operators.mining import check_min_support, co_occurring_pairs
 
 
 def distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -56,18 +57,19 @@ def pair_candidates(pairs: DataFrame, dictionary: DataFrame, min_support: int) -
     """The co-occurrence grid of the frequent items: every ordered pair, self-pairs included.
 
     The |F|^2 grid is the output itself, so its size is quadratic in the number of frequent
-    items by definition. Shared transactions are found by a join on tid among distinct lines
-    (never by intersecting arrays), then the grid is completed with empty tidsets.
+    items by definition. Shared transactions come from the within-transaction pairs of distinct
+    lines (never from intersecting arrays; wide transactions are split over join tasks), then
+    the grid is completed with empty tidsets.
     """
     check_min_support(min_support)
     dp = distinct_pairs(pairs)
     frequent = (dp.groupBy("item").agg(F.count(F.lit(1)).alias("support"))
                 .where(F.col("support") >= min_support).join(dictionary, "item").select("item", "item_id"))
-    fl = dp.join(frequent, "item").select("tid", "item_id")
-    a, b = fl.alias("a"), fl.alias("b")
-    shared = (a.join(b, (F.col("a.tid") == F.col("b.tid")) & (F.col("a.item_id") <= F.col("b.item_id")))
-              .groupBy(F.col("a.item_id").alias("lo"), F.col("b.item_id").alias("hi"))
-              .agg(sorted_tids("a.tid").alias("tids")))
+    fl = dp.join(frequent, "item").select("tid", F.col("item_id").alias("item"))
+    two = (co_occurring_pairs(fl).groupBy(F.col("first").alias("lo"), F.col("second").alias("hi"))
+           .agg(sorted_tids().alias("tids")))
+    one = fl.groupBy(F.col("item").alias("lo")).agg(sorted_tids().alias("tids")).select("lo", F.col("lo").alias("hi"), "tids")
+    shared = two.unionByName(one)
     # The grid rows are generated per left item: frequent items are ranked 1..|F| and each left
     # item explodes the ranks of its partners, which an equi-join on rank turns back into ids.
     ranked = dense_numbering(frequent.select("item_id"), ["item_id"], "_rank")
@@ -84,8 +86,3 @@ def pair_candidates(pairs: DataFrame, dictionary: DataFrame, min_support: int) -
         F.array_distinct(F.array(lo, hi)).alias("items"),
         F.coalesce(F.col("tids"), F.array().cast("array<string>")).alias("tids"),
     )
-
-
-def check_min_support(min_support: int) -> None:
-    if int(min_support) < 1:
-        raise ValueError(f"min_support must be at least 1, got {min_support}")
