@@ -30,8 +30,6 @@ from pyspark.sql import functions as F
 
 from basketry.session import reliable_checkpoint
 
-# Levels between lineage cuts when mining without a size limit.
-_CHECKPOINT_EVERY = 4
 # Frequent items of one transaction handled by one join task.
 SPLIT_ITEMS = 1024
 
@@ -65,18 +63,16 @@ class LevelwiseMiner:
         self.pairs = (pairs.select(*cols)
                       .where(F.col("tid").isNotNull() & F.col("item").isNotNull())
                       .distinct())
-        self._persisted: list[DataFrame] = []
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
+        # Written once to the reliable checkpoint folder: later levels read the files, so each
+        # level's plan stays flat (cached tables would nest every earlier plan and the plan text
+        # grows about tenfold per level), and a lost executor costs no recomputation.
+        return reliable_checkpoint(df)
 
     def release(self) -> None:
-        """Drop the cached intermediate tables."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+        """Nothing is cached in memory; Spark's cleaner removes the level checkpoint files once
+        nothing refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
 
     def levels(self, max_size: int | None = None) -> Iterator[Level]:
         """Yield the levels 1, 2, ... until no set is frequent or ``max_size`` is reached."""
@@ -119,8 +115,6 @@ class LevelwiseMiner:
             if supports.isEmpty():
                 return
             rows = cand.join(supports.select(*keys, "items"), [*keys, "items"], "left_semi")
-            if max_size is None and size % _CHECKPOINT_EVERY == 0:
-                rows = reliable_checkpoint(rows)
             if size == 2:
                 pair_sets = supports.select(*keys, "items")
             previous_sets = supports.select(*keys, "items")
@@ -214,17 +208,15 @@ def top_k_pairs(pairs: DataFrame, k: int) -> DataFrame:
     top_items = item_supports.orderBy(F.desc("support")).limit(k).agg(F.min("support")).first()[0]
     threshold = max(1, int(top_items or 1))
     while True:
-        found = frequent_k_itemsets(dp, threshold, 2).persist(StorageLevel.MEMORY_AND_DISK)
+        found = frequent_k_itemsets(dp, threshold, 2)
         if threshold == 1 or found.count() >= k:
             break
-        found.unpersist()
         threshold = max(1, threshold // 4)
     order = [F.desc("support"), F.element_at("items", 1), F.element_at("items", 2)]
     # At most k rows, so this window runs on a bounded table.
     best = found.orderBy(*order).limit(k)
     ranked = reliable_checkpoint(best.select(F.row_number().over(Window.orderBy(*order)).cast("long").alias("rank"),
                                              "items", F.col("support").cast("long")))
-    found.unpersist()
     dp.unpersist()
     return ranked
 
