@@ -2,8 +2,8 @@
 
 Every node starts with its own label; each round a node takes the smallest label among itself and
 its neighbours. The loop stops when no label changes (one emptiness test per round comes back to
-the driver). Every round is written to the reliable checkpoint folder, which cuts the lineage and
-survives executor loss.
+the driver). Every round is written as a table under the checkpoint folder, which cuts the lineage
+and survives executor loss; the previous round's table is then deleted.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketry.session import reliable_checkpoint
+from basketry.session import materialize, remove_table
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -22,14 +22,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
             .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
             .distinct())
-    both = reliable_checkpoint(both)
-    labels = reliable_checkpoint(nodes.select("node", F.col("node").alias("label")).distinct())
+    spark = nodes.sparkSession
+    both, edges_path = materialize(both)
+    labels, previous = materialize(nodes.select("node", F.col("node").alias("label")).distinct())
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
         best = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("new_label")))
         # Each round is written once, so the change test and the next round read the same labels.
-        joined = reliable_checkpoint(labels.join(best, "node"))
+        joined, path = materialize(labels.join(best, "node"))
+        remove_table(spark, previous)
+        previous = path
         labels = joined.select("node", F.col("new_label").alias("label"))
         if joined.where(F.col("new_label") < F.col("label")).isEmpty():
+            remove_table(spark, edges_path)
             return labels.select("node", F.col("label").alias("component"))
     raise RuntimeError("connected components did not converge")

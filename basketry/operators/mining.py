@@ -28,7 +28,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.session import reliable_checkpoint
+from basketry.session import materialize, reliable_checkpoint, remove_table
 
 # Frequent items of one transaction handled by one join task.
 SPLIT_ITEMS = 1024
@@ -58,6 +58,8 @@ class LevelwiseMiner:
             raise ValueError("split_items must be at least 1")
         self.min_support = int(min_support)
         self.split_items = int(split_items)
+        self._tables: list[str] = []
+        self._cached: list[DataFrame] = []
         self.keys = list(segments)
         cols = [F.col(c) for c in self.keys] + [F.col(tid).alias("tid"), F.col(item).alias("item")]
         self.pairs = (pairs.select(*cols)
@@ -65,14 +67,31 @@ class LevelwiseMiner:
                       .distinct())
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        # Written once to the reliable checkpoint folder: later levels read the files, so each
-        # level's plan stays flat (cached tables would nest every earlier plan and the plan text
-        # grows about tenfold per level), and a lost executor costs no recomputation.
-        return reliable_checkpoint(df)
+        """Cache a table whose plan has a bounded size (level 1 inputs, per-level supports)."""
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._cached.append(df)
+        return df
+
+    def _write(self, df: DataFrame) -> DataFrame:
+        """Write a level's candidate rows once as a table under the checkpoint folder.
+
+        Later levels read the files, so every plan stays flat: cached tables print their whole
+        cached plan, and nesting them level after level grows the plan text about tenfold per
+        level. A lost executor costs no recomputation either.
+        """
+        table, path = materialize(df)
+        self._tables.append(path)
+        return table
 
     def release(self) -> None:
-        """Nothing is cached in memory; Spark's cleaner removes the level checkpoint files once
-        nothing refers to them (``spark.cleaner.referenceTracking.cleanCheckpoints``)."""
+        """Drop the caches and delete the tables this miner wrote; results built from them must
+        be written first."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+        for path in self._tables:
+            remove_table(self.pairs.sparkSession, path)
+        self._tables.clear()
 
     def levels(self, max_size: int | None = None) -> Iterator[Level]:
         """Yield the levels 1, 2, ... until no set is frequent or ``max_size`` is reached."""
@@ -107,8 +126,8 @@ class LevelwiseMiner:
                     cand = cand.withColumn(
                         "_sub", F.concat(F.slice("items", 1, size - 2), F.array("next"))).join(
                         previous_sets.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
-            cand = self._keep(cand.select(*keys, "tid", "_parts", F.concat("items", F.array("next")).alias("items"),
-                                          F.col("next").alias("last")))
+            cand = self._write(cand.select(*keys, "tid", "_parts", F.concat("items", F.array("next")).alias("items"),
+                                           F.col("next").alias("last")))
             supports = (cand.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
                         .where(F.col("support") >= ms))
             supports = self._keep(supports)

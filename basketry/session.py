@@ -15,8 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
-    # Remove reliable checkpoint files of intermediate tables once nothing refers to them.
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
@@ -49,13 +47,29 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the reliable checkpoint folder and cut its lineage.
+    """Materialise ``df`` once as a parquet table under the checkpoint folder and read it back.
 
-    Used where a plan must be evaluated exactly once (sampled range bounds) or where a loop
-    would otherwise grow its lineage. Unlike a local checkpoint it survives executor loss.
+    This cuts the lineage like ``checkpoint()`` but computes the plan only once (an eager
+    ``checkpoint()`` of an uncached plan runs it twice), stores columns rather than rows, and
+    gives adaptive execution the real table size. It survives executor loss. The table stays
+    until ``remove_table`` is called on the returned DataFrame's path or the folder is cleared.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)[0]
+
+
+def materialize(df: DataFrame) -> tuple[DataFrame, str]:
+    """(table read back, its path) of ``df`` written once to a fresh folder under the checkpoint folder."""
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/basketry-tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_table(spark: SparkSession, path: str) -> None:
+    """Delete a folder written by ``materialize`` in this run."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
 def work_root(spark: SparkSession) -> str:
