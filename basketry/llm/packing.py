@@ -12,12 +12,15 @@ A null text counts as empty. Every document ends with ``end_id``, so even an emp
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from basketry.llm.words import WordTable
 from basketry.session import shuffle_partitions
@@ -62,23 +65,42 @@ def first_fit_decreasing(sizes: list[int], room: int) -> list[int]:
     return bins
 
 
+def _byte_letters() -> dict[str, int]:
+    """Letter -> byte of byte-level vocabularies: printable Latin-1 stands for itself, the rest follows from 256 on."""
+    plain = [b for b in range(256) if 33 <= b <= 126 or 161 <= b <= 255 and b != 173]
+    others = sorted(set(range(256)) - set(plain))
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _merger(vocabulary: dict[str, int]) -> tiktoken.Encoding:
+    """The merges of a vocabulary with word ends; in the word to encode, a line feed marks its end.
+
+    Ids are in the order of the merges, and those of a last letter come before all others.
+    """
+    letters = _byte_letters()
+    ranks = {bytes(letters[c] for c in token.removesuffix("</w>")) + b"\n" * token.endswith("</w>"): i
+             for token, i in vocabulary.items() if not token.startswith("<|")}
+    return tiktoken.Encoding("words", pat_str=r"\S+\n|\S+|\s+", mergeable_ranks=ranks, special_tokens={})
+
+
 def _encoder(path: str) -> WordTable:
     """Word -> token ids (little-endian, 4 bytes each) of the vocabulary in ``path``.
 
     The vocabulary never joins tokens over white space, so a text's ids are those of its words.
     """
     if path not in _ENCODERS:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
         tokenizer = Tokenizer.from_file(path)
+        clean, merge = tokenizer.normalizer.normalize_str, _merger(tokenizer.get_vocab()).encode_ordinary
 
         def encode(word: bytes) -> bytes:
             # A final full stop or comma after an ASCII letter is a token of its own.
-            if len(word) > 1 and word[-1:] in b".," and word[-2:-1].isalpha():
+            if word[-1] in b".," and word[-2:-1].isalpha():
                 return table[word[:-1]] + table[word[-1:]]
-            ids = tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-            return b"".join(i.to_bytes(4, "little") for i in ids)
+            letters = word.decode("utf-8", "replace")
+            cleaned = letters if word.isascii() and word.islower() else clean(letters)
+            if cleaned.isalpha():  # one word for the merges; all else is split up first
+                return array("I", merge(cleaned + "\n")).tobytes()
+            return array("I", tokenizer.encode(letters, add_special_tokens=False).ids).tobytes()
 
         table = _ENCODERS[path] = WordTable(encode)
     return _ENCODERS[path]

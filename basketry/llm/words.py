@@ -5,21 +5,28 @@ from __future__ import annotations
 import numpy as np
 import xxhash
 
-#: Words kept per Python worker before its table starts afresh; bounds the memory of a task.
+#: Words that a table of a Python worker holds at most; bounds the memory of a task.
 CACHED_WORDS = 400_000
 
 
 class WordTable(dict):
-    """word -> value, computed on first use and forgotten once ``limit`` words are held."""
+    """word -> value, computed on first use. Holds ``limit`` words at most.
+
+    Once half as many are new, those not used since the last such moment are forgotten, so common
+    words stay.
+    """
 
     def __init__(self, compute, limit: int = CACHED_WORDS):
         super().__init__()
-        self._compute, self._limit = compute, limit
+        self._compute, self._half, self._older = compute, limit // 2, {}
 
     def __missing__(self, word: bytes):
-        if len(self) >= self._limit:
+        value = self._older.get(word)
+        if value is None:
+            value = self._compute(word)
+        if len(self) >= self._half:
+            self._older = dict(self)
             self.clear()
-        value = self._compute(word)
         self[word] = value
         return value
 
