@@ -1,9 +1,9 @@
 """Language identification by averaged subword embeddings.
 
-A word is the average of the embeddings of its letter runs, hashed into a fixed table; a text is the
-average of its words; a linear softmax gives the languages' probabilities. The model is fitted by
+A text is the average of the embeddings of the letter runs in its words, hashed into a fixed table; a
+linear softmax gives the probabilities of the languages. The model is fitted by
 stochastic gradient descent in numpy on a bounded sample of labelled texts (``SAMPLE_TEXTS``), and the
-whole text of every document is scored. As all is linear, a word's part in the result is computed once.
+whole text of every document is scored.
 
 Probabilities are calibrated on sampled texts that the fit has not seen: a temperature makes them match
 the share of right answers, and a text is rejected when its probability is lower than that of all but
@@ -20,12 +20,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.samples import about, held_out
-from basketry.llm.words import WordTable, lower_words
+from basketry.llm.words import lower_words
 
 BUCKETS, DIMENSIONS = 1 << 15, 16
 #: Labelled texts to fit on, and most words taken from each, spread over the text.
@@ -35,12 +34,29 @@ EPOCHS, RATE, BATCH = 2, 8.0, 16
 REJECTED_SHARE, HIGHEST_BAR = 0.001, 0.6
 UNKNOWN = "und"
 
+_LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
 
-def subwords(word: bytes) -> np.ndarray:
-    """Buckets of the runs of two to four letters of a word, its ends marked, and of the word itself."""
-    marked = f"<{word.decode('utf-8', 'replace').strip('.,;:!?()')}>"
-    runs = [marked[i:i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1)]
-    return np.array([xxhash.xxh32_intdigest(r) % BUCKETS for r in (*runs, marked)])
+
+def subwords(text: bytes) -> np.ndarray:
+    """Buckets of all runs of two to four bytes inside the words of a text, where a blank marks a word's end.
+
+    Everything in ASCII but letters parts words.
+    """
+    letters = np.frombuffer(b" " + text.lower() + b" ", np.uint8)
+    letters = np.where(_LETTERS[letters], letters, 32).astype(np.uint32)
+    blank, found = letters == 32, []
+    for n in (2, 3, 4):
+        size = len(letters) - n + 1
+        if size < 1:
+            break
+        run, whole = np.full(size, n, np.uint32), ~(blank[:size] & blank[1:size + 1])
+        for i in range(n):
+            run = (run ^ letters[i:size + i]) * np.uint32(0x9E3779B1)
+            run ^= run >> np.uint32(15)
+            if 0 < i < n - 1:
+                whole &= ~blank[i:size + i]
+        found.append(run[whole] % BUCKETS)
+    return np.concatenate(found).astype(np.int64)
 
 
 @dataclass
@@ -51,13 +67,12 @@ class LanguageModel:
     temperature: float = 1.0
     bar: float = 0.0
 
-    def words(self) -> WordTable:
-        """word -> its scores as bytes, so that a text's scores are read from joined words."""
-        return WordTable(lambda word: self.scores[subwords(word)].mean(axis=0).astype(np.float32).tobytes())
-
-    def probabilities(self, words: list[bytes], table: WordTable) -> np.ndarray:
-        total = np.frombuffer(b"".join(map(table.__getitem__, words)), np.float32).reshape(len(words), -1)
-        return _softmax((total.mean(axis=0, dtype=np.float64) + self.bias)[None] / self.temperature)[0]
+    def probabilities(self, text: bytes) -> np.ndarray:
+        """Probability of each language for a text with a letter."""
+        at, total = subwords(text), np.zeros(len(self.languages))
+        for i in range(0, len(at), 1 << 20):
+            total += self.scores[at[i:i + (1 << 20)]].sum(axis=0)
+        return _softmax((total / len(at) + self.bias)[None] / self.temperature)[0]
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -65,39 +80,35 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return shifted / shifted.sum(axis=1, keepdims=True)
 
 
-def fit(texts: list[list[bytes]], labels: list[str], seed: int = 7) -> LanguageModel:
-    """Fit on lists of words and their languages; every fifth text calibrates the result."""
+def fit(texts: list[bytes], labels: list[str], seed: int = 7) -> LanguageModel:
+    """Fit on short texts and their languages; every fifth text calibrates the result."""
     languages = sorted(set(labels))
     y, rng = np.array([languages.index(x) for x in labels]), np.random.default_rng(seed)
-    table: dict[bytes, np.ndarray] = {}
-    known = [[table.setdefault(w, subwords(w)) for w in words] for words in texts]
     learn = [i for i in range(len(texts)) if i % 5 or len(texts) < 50]
     # Short texts must be told apart too, so every text is learnt whole and by a few of its words.
-    rows = [(i, known[i][a:b]) for i in learn for a, b in ((0, None), (0, 8), (8, 10)) if known[i][a:b]]
+    rows = [(i, subwords(b" ".join(texts[i].split()[a:b]))) for i in learn for a, b in ((0, None), (0, 8), (8, 10))]
+    rows = [(i, at) for i, at in rows if len(at)]
     vectors, weights = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, len(languages)))
     bias, steps = np.zeros(len(languages)), EPOCHS * -(-len(rows) // BATCH)
     for step in range(steps):
         chosen = [rows[i] for i in rng.integers(0, len(rows), BATCH)]
-        at = np.concatenate([w for _, words in chosen for w in words])
-        share = np.concatenate([np.full(len(w), 1 / (len(w) * len(words))) for _, words in chosen for w in words])
-        owner = np.repeat(np.arange(BATCH), [sum(map(len, words)) for _, words in chosen])
-        hidden = np.zeros((BATCH, DIMENSIONS))
-        np.add.at(hidden, owner, vectors[at] * share[:, None])
+        sizes = [len(at) for _, at in chosen]
+        at, starts = np.concatenate([at for _, at in chosen]), np.cumsum([0, *sizes[:-1]])
+        hidden = np.add.reduceat(vectors[at], starts) / np.array(sizes)[:, None]
         error = _softmax(hidden @ weights + bias)
         error[np.arange(BATCH), y[[i for i, _ in chosen]]] -= 1
         rate = RATE * (1 - step / steps) / BATCH
-        np.add.at(vectors, at, -rate * share[:, None] * (error @ weights.T)[owner])
+        np.add.at(vectors, at, np.repeat(-rate * (error @ weights.T) / np.array(sizes)[:, None], sizes, axis=0))
         weights -= rate * hidden.T @ error
         bias -= rate * error.sum(axis=0)
-    model = LanguageModel(languages, vectors @ weights, bias)
-    return _calibrate(model, texts, y)
+    return _calibrate(LanguageModel(languages, (vectors @ weights).astype(np.float32), bias), texts, y)
 
 
-def _calibrate(model: LanguageModel, texts: list[list[bytes]], y: np.ndarray) -> LanguageModel:
-    table, unseen = model.words(), [i for i in range(0, len(texts), 5) if texts[i]]
+def _calibrate(model: LanguageModel, texts: list[bytes], y: np.ndarray) -> LanguageModel:
+    unseen = [i for i in range(0, len(texts), 5) if _has_letter(texts[i])]
     if len(unseen) < 10:
         return model
-    logits = np.log(np.array([model.probabilities(texts[i], table) for i in unseen]) + 1e-300)
+    logits = np.log(np.array([model.probabilities(texts[i]) for i in unseen]) + 1e-300)
     right = np.arange(len(unseen)), y[unseen]
     model.temperature = float(min(np.geomspace(0.25, 8, 41), key=lambda t: -np.log(_softmax(logits / t)[right] + 1e-12).mean()))
     model.bar = min(HIGHEST_BAR, float(np.quantile(_softmax(logits / model.temperature).max(axis=1), REJECTED_SHARE)))
@@ -116,7 +127,7 @@ def learn_languages(labelled: DataFrame) -> LanguageModel | None:
     rows = sorted((r["lang"], bytes(r["words"])) for r in
                   sample.select("lang", F.col("text").cast("binary")).mapInArrow(spread, "lang string, words binary").collect() if r["words"])
     order = np.random.default_rng(1).permutation(len(rows))
-    return fit([rows[i][1].split() for i in order], [rows[i][0] for i in order]) if rows else None
+    return fit([rows[i][1] for i in order], [rows[i][0] for i in order]) if rows else None
 
 
 def _has_letter(text: bytes) -> bool:
@@ -129,19 +140,17 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
 
     @F.pandas_udf("struct<lang_pred:string,score:double,rejected:boolean>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        table = model.words() if model else None
         for texts in batches:
-            yield pd.DataFrame([_predict(text, model, table) for text in texts], columns=["lang_pred", "score", "rejected"])
+            yield pd.DataFrame([_predict(text, shared.value) for text in texts], columns=["lang_pred", "score", "rejected"])
 
     found = docs.select("*", predict(F.col("text").cast("binary")).alias("_language"))
     return found.select(*docs.columns, "_language.lang_pred", "_language.score", "_language.rejected")
 
 
-def _predict(text: bytes | None, model: LanguageModel | None, table: WordTable | None) -> tuple[str, float, bool]:
+def _predict(text: bytes | None, model: LanguageModel | None) -> tuple[str, float, bool]:
     if model is None or text is None or not _has_letter(text):
         return UNKNOWN, 0.0, True
-    p = model.probabilities(lower_words(text), table)
+    p = model.probabilities(text)
     return model.languages[p.argmax()], float(p.max()), bool(p.max() < model.bar)
 
 
