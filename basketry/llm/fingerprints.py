@@ -112,16 +112,19 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     kept = F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 3) as int))")
     head = F.expr("substring(head, 1, cast(floor(length(text) / 3) as int))")
     both = docs.join(heads, docs["doc_id"] == heads["before"]).select("doc_id", "text", F.concat(kept, head).alias("edited"))
-    versions = both.select("doc_id", F.inline(F.array(
-        F.struct(F.lit(False).alias("edited"), F.col("text")), F.struct(F.lit(True).alias("edited"), F.col("edited").alias("text")))))
-    facts = both.select("doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"))
-    return _compared(facts, simhash(versions, ["doc_id", "edited"]), links)
+    # Size and digest travel with the terms' votes, so the texts are joined only once.
+    facts = [F.length("text").cast("long").alias("n_chars"), F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("edited_digest")]
+    versions = both.select("doc_id", *facts, F.inline(F.array(
+        F.struct(F.lit(False).alias("is_edited"), F.col("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
+    return _compared(simhash(versions, ["doc_id", "is_edited", "n_chars", "edited_digest"]), links)
 
 
-def _compared(facts: DataFrame, prints: DataFrame, links: DataFrame) -> DataFrame:
+def _compared(prints: DataFrame, links: DataFrame) -> DataFrame:
+    """The fingerprints of both versions of each document side by side, with those of the next document."""
     prints, _ = materialize(prints)
-    own = prints.where("NOT edited").select("doc_id", "fingerprint")
-    edited = prints.where("edited").select("doc_id", F.col("fingerprint").alias("edited_fingerprint"))
+    own = prints.where("NOT is_edited").select("doc_id", "fingerprint")
+    edited = prints.where("is_edited").select("doc_id", "n_chars", F.lower(F.hex("edited_digest")).alias("edited_sha256"),
+                                              F.col("fingerprint").alias("edited_fingerprint"))
     after = links.join(own, links["next"] == own["doc_id"]).select(F.col("before").alias("doc_id"), F.col("fingerprint").alias("_next"))
 
     stored = own.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("documents"))
@@ -129,7 +132,7 @@ def _compared(facts: DataFrame, prints: DataFrame, links: DataFrame) -> DataFram
     similar = (within_radius(asked, stored.select("fingerprint")).join(stored, "fingerprint")
                .groupBy(F.col("query").alias("fingerprint")).agg(F.sum("documents").alias("_similar")))
     a = F.col("fingerprint")
-    return (facts.join(own, "doc_id").join(edited, "doc_id").join(after, "doc_id").join(similar, "fingerprint", "left")
+    return (own.join(edited, "doc_id").join(after, "doc_id").join(similar, "fingerprint", "left")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(a, F.col("edited_fingerprint")).alias("near_edited"), likeness(a, F.col("_next")).alias("near_next"),
                     F.when(F.col("doc_id") % 100 == 0, F.col("_similar")).alias("similar")))
