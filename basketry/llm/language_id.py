@@ -1,14 +1,14 @@
 """Language identification by averaged subword embeddings.
 
 A text is the average of the embeddings of the letter runs in its words, hashed into a fixed table; a
-linear softmax gives the probabilities of the languages. The model is fitted by
-stochastic gradient descent in numpy on a bounded sample of labelled texts (``SAMPLE_TEXTS``), and the
-whole text of every document is scored.
+linear softmax gives the probabilities of the languages. The model is fitted by stochastic gradient
+descent in numpy on a bounded sample of labelled texts (``SAMPLE_TEXTS``), and the whole text of every
+document is scored.
 
 Probabilities are calibrated on sampled texts that the fit has not seen: a temperature makes them match
 the share of right answers, and a text is rejected when its probability is lower than that of all but
-``REJECTED_SHARE`` of those texts, and below ``HIGHEST_BAR``. A null text and one without letters get the language ``und``, score 0,
-and are rejected. Without any labelled text every document does.
+``REJECTED_SHARE`` of those texts, and below ``HIGHEST_BAR``. A null text and one without letters get
+the language ``und`` and score 0, and are rejected. Without any labelled text every document does.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from basketry.llm.words import lower_words
 BUCKETS, DIMENSIONS = 1 << 15, 16
 #: Labelled texts to fit on, and most words taken from each, spread over the text.
 SAMPLE_TEXTS, SAMPLE_WORDS = 3000, 32
-EPOCHS, RATE, BATCH = 2, 8.0, 16
+STEPS, RATE, BATCH = 1000, 8.0, 16
 #: Share of labelled texts that may fall below the bar of rejection, and the highest bar.
 REJECTED_SHARE, HIGHEST_BAR = 0.001, 0.6
 UNKNOWN = "und"
@@ -89,15 +89,15 @@ def fit(texts: list[bytes], labels: list[str], seed: int = 7) -> LanguageModel:
     rows = [(i, subwords(b" ".join(texts[i].split()[a:b]))) for i in learn for a, b in ((0, None), (0, 8), (8, 10))]
     rows = [(i, at) for i, at in rows if len(at)]
     vectors, weights = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)), np.zeros((DIMENSIONS, len(languages)))
-    bias, steps = np.zeros(len(languages)), EPOCHS * -(-len(rows) // BATCH)
-    for step in range(steps):
+    bias = np.zeros(len(languages))
+    for step in range(STEPS if rows else 0):
         chosen = [rows[i] for i in rng.integers(0, len(rows), BATCH)]
         sizes = [len(at) for _, at in chosen]
         at, starts = np.concatenate([at for _, at in chosen]), np.cumsum([0, *sizes[:-1]])
         hidden = np.add.reduceat(vectors[at], starts) / np.array(sizes)[:, None]
         error = _softmax(hidden @ weights + bias)
         error[np.arange(BATCH), y[[i for i, _ in chosen]]] -= 1
-        rate = RATE * (1 - step / steps) / BATCH
+        rate = RATE * (1 - step / STEPS) / BATCH
         np.add.at(vectors, at, np.repeat(-rate * (error @ weights.T) / np.array(sizes)[:, None], sizes, axis=0))
         weights -= rate * hidden.T @ error
         bias -= rate * error.sum(axis=0)

@@ -157,8 +157,9 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int, most:
             if run != (cluster, place) or held >= most:
                 if sets:
                     yield links()
-                again = OVERLAP if run == (cluster, place) else 0
-                nodes, sets = nodes[len(nodes) - min(again, len(nodes) // 2):], sets[len(sets) - min(again, len(sets) // 2):]
+                # A set is always compared with the one before it, however large both are.
+                again = min(OVERLAP, max(1, len(sets) // 2), len(sets)) if run == (cluster, place) else 0
+                nodes, sets = nodes[len(nodes) - again:], sets[len(sets) - again:]
                 run, held = (cluster, place), sum(map(len, sets))
             shingles = shingle_set(text, width)
             if xxhash.xxh3_128_digest(shingles.tobytes()) == key:  # else another text under the same doc_id
