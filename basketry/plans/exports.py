@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from basketry.functions.layouts import basket_line, itemset_line, mapping_line
 from basketry.operators import encoding, mining
-from basketry.session import new_run_dir
+from basketry.session import new_run_dir, path_exists
 from basketry.sinks.text import write_text
 from basketry.sources.exports import (EXPORT_GLOB, TYPED_EXPORT_COLUMNS, data_lines_of, parsed_lines,
                                       transaction_pairs)
@@ -114,13 +114,12 @@ def export_lines_ingest(spark: SparkSession, folder: str, out_dir: str | None =
              .option("checkpointLocation", f"{out_dir}/_checkpoints/ingest")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_batches(spark, f"{out_dir}/lines", TYPED_EXPORT_COLUMNS)
+    schema = parsed_lines(spark.createDataFrame([], "file_name string, line_no int, line string")).select(*TYPED_EXPORT_COLUMNS).schema
+    if not path_exists(spark, f"{out_dir}/lines"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{out_dir}/lines")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path))
-
-
-def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)

@@ -6,6 +6,8 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+
 from basketry.plans import exports
 from basketry.sources.text_files import read_text_lines
 from brute import frequent, tids_of
@@ -129,3 +131,22 @@ def test_typed_ingest_once_per_file(spark, scratch):
         f.write(HEADER + "\n5005,D4,CUP,3,03/01/2025 08:00,2,9,Spain\n")
     again = exports.export_lines_ingest(spark, root, out)
     assert again.count() == 8 and again.where("invoice_no = '5005'").count() == 1
+
+
+def test_a_line_without_a_comma_stops_every_use_of_the_pairs(spark):
+    pairs = exports.transaction_pairs(spark, make_folder({"a.csv": HEADER + "\n5001,A1\nbroken\n"}))
+    for use in (pairs.count, pairs.select("item").collect):
+        with pytest.raises(Exception, match="without a comma: a.csv line 3"):
+            use()
+
+
+def test_a_very_long_quoted_field_is_read(spark):
+    long = "x" * 100_000
+    folder = make_folder({"a.csv": f'{HEADER}\n5001,A1,"{long}",2,01/05/2025 09:30,1.25,,France\n'})
+    rows = exports.export_lines_ingest(spark, folder).collect()
+    assert [r.description for r in rows] == [long]
+
+
+def test_a_folder_without_valid_lines_gives_an_empty_table(spark):
+    lines = exports.export_lines_ingest(spark, make_folder({"a.csv": HEADER + "\nbroken\n"}))
+    assert lines.count() == 0 and "stock_code" in lines.columns
