@@ -9,6 +9,9 @@ Item ids number all distinct items 1..N in binary (UTF-8 byte) order of their co
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -249,8 +252,8 @@ def line_triple_mining(spark: SparkSession, tables_dir: str, min_support: int =
     """The triple-mining job: write the decoded triples and the dictionary as tables.
 
     Writes ``<out_dir>/triples`` (items, item_ids, support) and ``<out_dir>/dictionary``
-    (item_id, item), each replacing earlier output, and returns the written triples. The number
-    of triples is the row count of that table.
+    (item_id, item), each replacing earlier output, and returns the written triples. Their number is
+    reported in ``<out_dir>/report`` (triples).
     """
     out_dir = out_dir or new_run_dir(spark, "line-triples")
     pairs = _pairs(spark, tables_dir)
@@ -259,7 +262,26 @@ def line_triple_mining(spark: SparkSession, tables_dir: str, min_support: int =
     result = encode_sets(sets, dictionary).select("items", "item_ids", F.col("support").cast("long"))
     write_table(dictionary, f"{out_dir}/dictionary")
     write_table(result, f"{out_dir}/triples")
-    return spark.read.parquet(f"{out_dir}/triples")
+    written = spark.read.parquet(f"{out_dir}/triples")
+    write_table(written.agg(F.count(F.lit(1)).alias("triples")), f"{out_dir}/report")
+    return written
+
+
+def item_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(item, tid): the inverted index with one row per product and invoice, for products on most invoices."""
+    return _pairs(spark, tables_dir).select("item", "tid").distinct()
+
+
+def relative_support_itemsets(spark: SparkSession, tables_dir: str, min_share: float | str = "0.0035") -> DataFrame:
+    """(items, support, share): frequent sets of any size at a threshold relative to the number of invoices.
+
+    The share is read as a decimal number, so a set exactly at the threshold is in.
+    """
+    pairs = _pairs(spark, tables_dir)
+    invoices = pairs.select("tid").distinct().count()
+    least = max(1, math.ceil(Decimal(str(min_share)) * invoices))
+    sets = mining.frequent_itemsets(pairs, least, 1, None)
+    return sets.select("items", F.col("support").cast("long"), (F.col("support") / F.lit(max(1, invoices))).alias("share"))
 
 
 def decoded_triples(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
