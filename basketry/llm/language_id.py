@@ -7,7 +7,8 @@ document is scored.
 
 Probabilities are calibrated on sampled texts that the fit has not seen: a temperature makes them match
 the share of right answers, and a text is rejected when its probability is lower than that of all but
-``REJECTED_SHARE`` of those texts, and below ``HIGHEST_BAR``. A null text and one without letters get
+``REJECTED_SHARE`` of those texts, and below ``HIGHEST_BAR``. A text that mixes known languages splits its
+probability between them, so it stays if its parts, on average, pass the bar on their own. A null text and one without letters get
 the language ``und`` and score 0, and are rejected. Without any labelled text every document does.
 """
 
@@ -32,6 +33,8 @@ SAMPLE_TEXTS, SAMPLE_WORDS = 3000, 32
 STEPS, RATE, BATCH = 1000, 8.0, 16
 #: Share of labelled texts that may fall below the bar of rejection, and the highest bar.
 REJECTED_SHARE, HIGHEST_BAR = 0.001, 0.6
+#: Words of each part in which a doubtful text is judged again.
+PART_WORDS = 10
 UNKNOWN = "und"
 
 _LETTERS = np.array([b >= 128 or chr(b).isalpha() for b in range(256)])
@@ -151,7 +154,14 @@ def _predict(text: bytes | None, model: LanguageModel | None) -> tuple[str, floa
     if model is None or text is None or not _has_letter(text):
         return UNKNOWN, 0.0, True
     p = model.probabilities(text)
-    return model.languages[p.argmax()], float(p.max()), bool(p.max() < model.bar)
+    return model.languages[p.argmax()], float(p.max()), bool(p.max() < model.bar and _parts_score(text, model) < model.bar)
+
+
+def _parts_score(text: bytes, model: LanguageModel) -> float:
+    """Mean probability of the likeliest language over the parts of a text that have letters."""
+    words = text.split()
+    parts = (b" ".join(words[i:i + PART_WORDS]) for i in range(0, len(words), PART_WORDS))
+    return float(np.mean([model.probabilities(part).max() for part in parts if _has_letter(part)]))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

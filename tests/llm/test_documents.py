@@ -186,12 +186,20 @@ def labelled(spark):
     return spark.createDataFrame(rows, "doc_id long, text string, lang string, label int").withColumn("n_chars", F.length("text").cast("long"))
 
 
+def with_text(like, text: str):
+    return like.limit(1).withColumn("text", F.lit(text))
+
+
 def test_languages_on_held_out_rows(labelled, docs, empty):
     model = language_id.learn_languages(labelled.where("doc_id < 160"))
     found = language_id.identify(labelled.where("doc_id >= 160"), model)
     assert found.where("lang_pred <> lang OR rejected").count() == 0
     odd = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, model).collect()}
     assert odd[0] == odd[1] == odd[2] == "und" and odd[3] != "und"
+    both = " ".join(r["text"] for r in labelled.where("doc_id IN (160, 161)").collect())
+    mixed, model.bar = with_text(labelled, both), 0.97
+    assert language_id.identify(mixed, model).where("rejected OR score >= 0.97").count() == 0
+    assert language_id.identify(with_text(labelled, "uvwxyz zyxwvu"), model).where("NOT rejected").count() == 0
     assert language_id.learn_languages(empty) is None
     assert language_id.identify(empty, None).count() == 0
 
