@@ -2,8 +2,9 @@
 
 Each level keeps one row per (transaction, frequent itemset) instead of one tid array per itemset.
 Level k+1 joins those rows on tid with the transaction's frequent items that sort after the set's
-last item, drops candidates that have an infrequent k-subset of the two kinds checked below,
-counts, and keeps the rows of the sets that reach the threshold (a semi-join). Work therefore
+last item, drops candidates that have an infrequent k-subset of the two kinds checked below, and
+counts. Only the rows of sets that reach the threshold are written, and only for a next level or a
+caller that wants the transactions; the last level of a mining job just counts. Work therefore
 follows the combinations that occur, never the square of the item count, and tidsets, when
 wanted, are collected only for the survivors.
 
@@ -21,7 +22,7 @@ carries them, so all segments are mined in the same jobs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -39,6 +40,20 @@ def check_min_support(min_support: int) -> None:
         raise ValueError(f"min_support must be at least 1, got {min_support}")
 
 
+def transactions(rows: DataFrame, by: list[str]) -> DataFrame:
+    """(by..., support): how many transactions hold each set; ``rows`` has one row per set and transaction."""
+    return rows.groupBy(*by).agg(F.count(F.lit(1)).alias("support"))
+
+
+def repeating_owners(rows: DataFrame, by: list[str]) -> DataFrame:
+    """(by..., support): how many owners hold each set in two or more of their transactions.
+
+    ``tid`` is a struct with the field ``owner``.
+    """
+    per_owner = rows.groupBy(*by, F.col("tid.owner").alias("_owner")).agg(F.count(F.lit(1)).alias("_n"))
+    return transactions(per_owner.where(F.col("_n") >= 2), by)
+
+
 @dataclass
 class Level:
     """Result of one mining level."""
@@ -49,15 +64,20 @@ class Level:
 
 
 class LevelwiseMiner:
-    """Frequent itemsets of (segments..., tid, item) rows at an absolute, inclusive threshold."""
+    """Frequent itemsets of (segments..., tid, item) rows at an absolute, inclusive threshold.
+
+    ``support_of`` counts the rows of each set; no set may count more than one of its subsets.
+    """
 
     def __init__(self, pairs: DataFrame, min_support: int, segments: Sequence[str] = (),
-                 tid: str = "tid", item: str = "item", split_items: int = SPLIT_ITEMS):
+                 tid: str = "tid", item: str = "item", split_items: int = SPLIT_ITEMS,
+                 support_of: Callable[[DataFrame, list[str]], DataFrame] = transactions):
         check_min_support(min_support)
         if split_items < 1:
             raise ValueError("split_items must be at least 1")
         self.min_support = int(min_support)
         self.split_items = int(split_items)
+        self._support_of = support_of
         self._tables: list[str] = []
         self._cached: list[DataFrame] = []
         self.keys = list(segments)
@@ -67,13 +87,13 @@ class LevelwiseMiner:
                       .distinct())
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Cache a table whose plan has a bounded size (level 1 inputs, per-level supports)."""
+        """Cache a table whose plan has a bounded size (the supports of level 1)."""
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         self._cached.append(df)
         return df
 
     def _write(self, df: DataFrame) -> DataFrame:
-        """Write a level's candidate rows once as a table under the checkpoint folder.
+        """Write a level's supports or rows once as a table under the checkpoint folder.
 
         Later levels read the files, so every plan stays flat: cached tables print their whole
         cached plan, and nesting them level after level grows the plan text about tenfold per
@@ -96,59 +116,53 @@ class LevelwiseMiner:
     def levels(self, max_size: int | None = None) -> Iterator[Level]:
         """Yield the levels 1, 2, ... until no set is frequent or ``max_size`` is reached."""
         keys, ms = self.keys, self.min_support
-        supports1 = (self.pairs.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("support"))
-                     .where(F.col("support") >= ms))
-        supports1 = self._keep(supports1)
+        supports1 = self._keep(self._support_of(self.pairs, [*keys, "item"]).where(F.col("support") >= ms))
         if supports1.isEmpty():
             return
         kept = self.pairs.join(supports1.select(*keys, "item"), [*keys, "item"], "left_semi")
         # Number of join parts of each transaction, from its count of frequent items.
         parts = (kept.groupBy(*keys, "tid").agg(F.count(F.lit(1)).alias("_n"))
                  .select(*keys, "tid", F.ceil(F.col("_n") / F.lit(self.split_items)).cast("int").alias("_parts")))
-        frequent_pairs = self._keep(kept.join(parts, [*keys, "tid"]))
+        frequent_pairs = self._write(kept.join(parts, [*keys, "tid"]))
         rows = frequent_pairs.select(*keys, "tid", "_parts", F.array("item").alias("items"), F.col("item").alias("last"))
         yield Level(1, supports1.select(*keys, F.array("item").alias("items"), "support"), rows)
 
-        pair_sets: DataFrame | None = None
-        previous_sets = supports1.select(*keys, F.array("item").alias("items"))
+        nxt = frequent_pairs.select(*keys, "tid", F.col("item").alias("next"),
+                                    F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
         size = 1
         while max_size is None or size < max_size:
             size += 1
-            nxt = frequent_pairs.select(*keys, "tid", F.col("item").alias("next"),
-                                        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+            if size >= 3:
+                rows = self._write(rows)
             left = rows.withColumn("_part", F.pmod(F.xxhash64("items"), F.col("_parts")).cast("int"))
             cand = left.join(nxt, [*keys, "tid", "_part"]).where(F.col("next") > F.col("last"))
             if size >= 3:
+                if size == 3:
+                    pair_sets = supports.select(*keys, "items")
                 # Apriori pruning: {last, next} and (items without last) + {next} must be frequent.
-                cand = cand.withColumn("_pair", F.array("last", "next")).join(
-                    pair_sets.select(*keys, F.col("items").alias("_pair")), [*keys, "_pair"], "left_semi")
-                if size >= 4:
-                    cand = cand.withColumn(
-                        "_sub", F.concat(F.slice("items", 1, size - 2), F.array("next"))).join(
-                        previous_sets.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
-            cand = self._write(cand.select(*keys, "tid", "_parts", F.concat("items", F.array("next")).alias("items"),
-                                           F.col("next").alias("last")))
-            supports = (cand.groupBy(*keys, "items").agg(F.count(F.lit(1)).alias("support"))
-                        .where(F.col("support") >= ms))
-            supports = self._keep(supports)
+                for subset, known in ((F.array("last", "next"), pair_sets),
+                                      (F.concat(F.slice("items", 1, size - 2), F.array("next")), supports)):
+                    cand = cand.withColumn("_sub", subset).join(
+                        known.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
+            cand = cand.select(*keys, "tid", "_parts", F.concat("items", F.array("next")).alias("items"),
+                               F.col("next").alias("last"))
+            supports = self._write(self._support_of(cand, [*keys, "items"]).where(F.col("support") >= ms))
             if supports.isEmpty():
                 return
             rows = cand.join(supports.select(*keys, "items"), [*keys, "items"], "left_semi")
-            if size == 2:
-                pair_sets = supports.select(*keys, "items")
-            previous_sets = supports.select(*keys, "items")
             yield Level(size, supports, rows)
 
 
 def frequent_itemsets(pairs: DataFrame, min_support: int, min_size: int = 1, max_size: int | None = None,
-                      segments: Sequence[str] = ()) -> DataFrame:
+                      segments: Sequence[str] = (),
+                      support_of: Callable[[DataFrame, list[str]], DataFrame] = transactions) -> DataFrame:
     """(segments..., items, support) for every frequent set with min_size <= size <= max_size.
 
     ``items`` is ascending (binary order for text items, numeric for ids).
     """
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError("need 1 <= min_size <= max_size")
-    miner = LevelwiseMiner(pairs, min_support, segments)
+    miner = LevelwiseMiner(pairs, min_support, segments, support_of=support_of)
     keys = list(segments)
     parts = [lvl.supports.select(*keys, "items", F.col("support").cast("long"))
              for lvl in miner.levels(max_size) if lvl.size >= min_size]

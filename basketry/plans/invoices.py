@@ -12,9 +12,10 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketry.functions.dates import utc_date
 from basketry.functions.layouts import basket_line, itemset_line, mapping_line
 from basketry.operators import encoding, estimates, mining, occurrences, rules, summaries, tidsets, validation
 from basketry.operators.graph import connected_components
@@ -178,10 +179,10 @@ def frequent_triples(spark: SparkSession, tables_dir: str, min_support: int = MI
 def _triple_candidates(pairs: DataFrame, min_support: int) -> DataFrame:
     """(items, tids) of the candidate triples in codes."""
     pair_sets = mining.frequent_k_itemsets(pairs, min_support, 2).select("items")
-    members = pair_sets.select(F.col("items").alias("p"), F.explode("items").alias("shared"))
-    a, b = members.alias("a"), members.alias("b")
-    unions = (a.join(b, (F.col("a.shared") == F.col("b.shared")) & (F.col("a.p") < F.col("b.p")))
-              .select(F.array_sort(F.array_union("a.p", "b.p")).alias("items")))
+    # Pairs that share an item are joined like the items of a transaction, so a product in very many
+    # pairs is split over tasks.
+    members = pair_sets.select(F.explode("items").alias("tid"), F.col("items").alias("item"))
+    unions = mining.co_occurring_pairs(members).select(F.array_sort(F.array_union("first", "second")).alias("items"))
     unions = distinct_itemsets(itemsets_of_size(unions, 3))
     found = occurrences.set_occurrences(pairs, unions, 3)
     tids = found.groupBy("items").agg(F.sort_array(F.collect_list("tid")).alias("tids"))
@@ -406,6 +407,41 @@ def customer_itemsets(spark: SparkSession, tables_dir: str, min_support: int = M
     return _segment_mining(pairs, min_support, max_size)
 
 
+def customer_repeat_sets(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """(items, customers): sets of two or more products that customers bought together again.
+
+    A customer counts once for a set that at least two of their invoices hold whole.
+    """
+    lines = invoice_lines(spark, tables_dir)
+    kept = lines.where(F.col("customer_id").isNotNull() & F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull())
+    pairs = kept.select(F.struct(F.col("customer_id").alias("owner"), "invoice_no").alias("tid"),
+                        F.col("stock_code").alias("item"))
+    sets = mining.frequent_itemsets(pairs, min_support, 2, support_of=mining.repeating_owners)
+    return sets.select("items", F.col("support").alias("customers"))
+
+
+def itemset_support_trend(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
+    """(items, quarter_start, support, change): frequent triples by calendar quarter (UTC).
+
+    Every set has a row for each quarter between the first and the last basket line. ``change`` is
+    the difference from the quarter before, null in the first. An invoice whose lines lie in two
+    quarters counts in a quarter when its lines of that quarter hold the whole set.
+    """
+    lines = invoice_lines(spark, tables_dir)
+    sets = mining.frequent_k_itemsets(basket_lines(lines), min_support, 3).select("items")
+    dated = lines.withColumn("tid", F.struct(F.trunc(utc_date(F.col("invoice_date")), "quarter").alias("quarter"), "invoice_no"))
+    pairs = (dated.where(F.col("invoice_no").isNotNull() & F.col("stock_code").isNotNull() & F.col("tid.quarter").isNotNull())
+             .select("tid", F.col("stock_code").alias("item")))
+    first, last = pairs.agg(F.min("tid.quarter"), F.max("tid.quarter")).first()
+    quarters = F.sequence(F.lit(first).cast("date"), F.lit(last).cast("date"), F.expr("interval 3 months"))
+    found = (occurrences.set_occurrences(pairs, sets, 3)
+             .groupBy("items", F.col("tid.quarter").alias("quarter_start")).agg(F.count(F.lit(1)).alias("_n")))
+    counted = (sets.withColumn("quarter_start", F.explode(quarters)).join(found, ["items", "quarter_start"], "left")
+               .select("items", "quarter_start", F.coalesce("_n", F.lit(0)).cast("long").alias("support")))
+    before = F.lag("support").over(Window.partitionBy("items").orderBy("quarter_start"))
+    return counted.withColumn("change", F.col("support") - before)
+
+
 def clean_basket_mining(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT, max_size: int = 3) -> DataFrame:
     """(items, support) over real purchases: normalised codes; no returns, adjustments, service lines
     or non-positive quantities."""

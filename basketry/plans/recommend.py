@@ -63,6 +63,24 @@ def rule_recommendations(spark: SparkSession, tables_dir: str, cut: str | dt.dat
     return rules.recommendations(kept, test).select("tid", "item", "score")
 
 
+def _best(candidates: DataFrame, top: int) -> DataFrame:
+    """The ``top`` candidates of each transaction with their ``rank`` by score, ties by item.
+
+    Candidates of one basket are bounded by the number of rule consequents.
+    """
+    order = Window.partitionBy("tid").orderBy(F.desc("score"), F.asc("item"))
+    return candidates.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= top)
+
+
+def rule_recommendations_top_k(spark: SparkSession, tables_dir: str, cut: str | dt.datetime = DEFAULT_CUT,
+                               min_support: int = MIN_SUPPORT, max_size: int = MAX_SIZE,
+                               min_confidence: float = MIN_CONFIDENCE, k: int = TOP,
+                               rules_path: str | None = None) -> DataFrame:
+    """(tid, rank, item, score): the ``k`` best products recommended for each later invoice."""
+    found = rule_recommendations(spark, tables_dir, cut, min_support, max_size, min_confidence, rules_path)
+    return _best(found, k).select("tid", "rank", "item", "score")
+
+
 def holdout_rule_evaluation(spark: SparkSession, tables_dir: str, cut: str | dt.datetime = DEFAULT_CUT,
                             min_support: int = MIN_SUPPORT, max_size: int = MAX_SIZE,
                             min_confidence: float = MIN_CONFIDENCE, top: int = TOP,
@@ -76,10 +94,7 @@ def holdout_rule_evaluation(spark: SparkSession, tables_dir: str, cut: str | dt.
     evaluated = per_tid.where(F.col("_n") >= 2).select("tid", "hidden")
     visible = (basket.join(evaluated, "tid").where(F.col("item") != F.col("hidden")).select("tid", "item"))
     cands = rules.recommendations(kept, visible)
-    # Candidates of one basket are bounded by the number of rule consequents.
-    ranked = cands.withColumn("_rank", F.row_number().over(
-        Window.partitionBy("tid").orderBy(F.desc("score"), F.asc("item"))))
-    hits = (ranked.where(F.col("_rank") <= top).join(evaluated, "tid")
+    hits = (_best(cands, top).join(evaluated, "tid")
             .where(F.col("item") == F.col("hidden")).select("tid").distinct())
     flagged = evaluated.join(hits.withColumn("_hit", F.lit(1)), "tid", "left")
     out = flagged.agg(F.count(F.lit(1)).alias("evaluated"), F.coalesce(F.sum("_hit"), F.lit(0)).alias("hits"))

@@ -64,6 +64,16 @@ def test_recommendations(spark, split):
     assert rules
 
 
+def test_best_recommendations_are_ranked(spark, split):
+    tables_dir, rules, test = split
+    want = set()
+    for tid, basket in test.items():
+        ranked = sorted(score(rules, basket).items(), key=lambda p: (-p[1], p[0].encode()))[:2]
+        want |= {(tid, n, item, round(s, 9)) for n, (item, s) in enumerate(ranked, 1)}
+    got = recommend.rule_recommendations_top_k(spark, tables_dir, CUT.replace(" ", "T") + ":00", MIN_SUPPORT, 3, MIN_CONFIDENCE, k=2)
+    assert {(r.tid, r.rank, r.item, round(r.score, 9)) for r in got.collect()} == want
+
+
 def test_holdout(spark, split):
     tables_dir, rules, test = split
     evaluated = hits = 0
