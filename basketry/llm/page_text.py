@@ -3,8 +3,12 @@
 Pages of a host share a template, so their main text lies under the same tags and classes. In a first
 pass every page scores its containers by the running text in their blocks, and votes for the
 generalised path (tags and classes without digits) of the best ones. Spark adds up the votes per host.
-In a second pass every page gives the text under its host's winning path; a page that lacks the path,
-or has no text there, gives that of its own best container.
+In a second pass every page takes its containers at its host's winning path, or its own best ones where
+it lacks the path or has no text there, and gives the text of the whole article around them.
+
+An article element, or else a main element, marks that whole. Without either it reaches up to the outermost
+container that adds running text or a heading. The body counts only where it holds such text itself, as its
+containers are otherwise separate parts of the page.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left
 out by their tags and by the words in their class, id and role. A heading in an article's header stays.
@@ -166,6 +170,38 @@ def score_containers(page: Page) -> dict[int, float]:
     return dict(scores)
 
 
+def _whole_articles(page: Page, roots: set[int]) -> set[int]:
+    """For each container the one around it, or itself, that holds all of its article."""
+    held: dict[int, int] = defaultdict(int)  # running text in a container
+    flow = set()  # containers with running text or a heading of their own, in no container inside
+    for at, text, links in _main_blocks(page):
+        worth, own = max(0, len(text) - 2 * links), True
+        heading = at >= 0 and page.elements[at].heading
+        while at >= 0:
+            if page.elements[at].tag in _CONTAINERS:
+                held[at] += worth
+                if own and (worth or heading):
+                    flow.add(at)
+                own = False
+            at = page.elements[at].parent
+
+    def whole(root: int) -> int:
+        around, at = [], root
+        while at >= 0:
+            if page.elements[at].tag in _CONTAINERS:
+                around.append(at)
+            at = page.elements[at].parent
+        for tag in ("article", "main"):
+            if marked := [i for i in around if page.elements[i].tag == tag]:
+                return marked[-1]
+        for i in around:
+            if i in flow or page.elements[i].tag != "body" and held[i] > held[root]:
+                root = i
+        return root
+
+    return {whole(root) for root in roots}
+
+
 def _text_in(page: Page, roots: set[int]) -> str:
     inside: dict[int, bool] = {-1: False}
     for i, e in enumerate(page.elements):
@@ -174,13 +210,18 @@ def _text_in(page: Page, roots: set[int]) -> str:
 
 
 def main_text(source: str | None, path: str | None = None) -> str:
-    """Main text of a page under the containers at ``path``, or under its best container."""
+    """Text of the article around the containers at ``path``, or around the page's best ones."""
     page = read_page(source or "")
-    text = _text_in(page, {i for i, e in enumerate(page.elements) if e.path == path and e.tag in _CONTAINERS}) if path else ""
+
+    def text_at(path: str) -> str:
+        roots = {i for i, e in enumerate(page.elements) if e.path == path and e.tag in _CONTAINERS}
+        return _text_in(page, _whole_articles(page, roots)) if _text_in(page, roots) else ""
+
+    text = text_at(path) if path else ""
     if not text:
         scores = score_containers(page)
         best = max(scores, key=lambda i: scores[i], default=None)
-        text = _text_in(page, {best}) if best is not None else " ".join(text for _, text, _ in _main_blocks(page))
+        text = text_at(page.elements[best].path) if best is not None else " ".join(text for _, text, _ in _main_blocks(page))
     return text
 
 

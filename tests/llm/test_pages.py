@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from basketry.llm.page_text import extract_text, main_text
 
 PAGE = """<html><body class="has-sidebar"><header><h1>Site</h1></header><div class="cookie-notice">We use cookies</div>
@@ -20,6 +22,22 @@ def test_broken_and_empty_pages():
     assert main_text("a < b <p>c<!-- d") == "a < b c"
 
 
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>Lead</p><div class='body'>{long}</div></article><div>Box</div>",
+    "<main><h1>Title</h1><section>Lead</section><section class='b'><div>{long}</div></section></main><div>Box</div>",
+    "<article><h1>Title</h1><section><p>Lead</p></section><article class='part'>{long}</article></article><p>Box</p>",
+    "<div class='post'><h1><a>Title</a></h1><div class='a'>Lead</div><div class='b'><div>{long}</div></div></div><div>Box</div>",
+    "<h1>Title</h1><p>Lead</p><div class='body'>{long}</div>",
+])
+def test_nested_parts_belong_to_their_article(spark, page):
+    long = "text of the longest part " * 40
+    source = f"<html><body>{page.format(long=f'<p>{long}</p>')}</body></html>"
+    expected = f"Title Lead {long.strip()}"
+    assert main_text(source) == expected
+    pages = spark.createDataFrame([(i, "http://nested.example/", source) for i in range(3)], "page_id long, url string, html string")
+    assert {r["text"] for r in extract_text(pages).collect()} == {expected}
+
+
 def test_pages_follow_the_path_of_their_host(spark):
     story = '<body><div class="story">{}</div><div class="box">{}</div>'
     rows = [(i, "http://Host.example/x", story.format("main text of the page " * 9, "x")) for i in range(5)]
