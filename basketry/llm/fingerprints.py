@@ -24,8 +24,9 @@ from basketry.session import materialize
 #: Bits of a fingerprint, in longs of 64.
 LONGS = 2
 BITS = 64 * LONGS
-#: Most bits in which fingerprints found by ``within_radius`` differ, and the blocks of its tables.
-RADIUS, BLOCKS = 3, 5
+#: Most bits in which fingerprints found by ``within_radius`` differ, and the blocks of its tables. Texts that
+#: share 80 per cent of their word pairs differ in 12 to 15 bits as a rule, unrelated ones in about 64.
+RADIUS, BLOCKS = 23, 8
 
 _PAIR = 0x0000000100000001  # one counter in each half of a long
 
@@ -71,24 +72,48 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
     """Every pair of a query and a stored fingerprint that differ in at most ``radius`` bits.
 
     Both tables have one row per distinct ``fingerprint``; the result has the columns query, fingerprint
-    and distance. A fingerprint is cut into ``blocks``. With at most ``radius`` bits changed, at least
-    ``blocks - radius`` blocks are untouched, so a table per choice of so many blocks, keyed by them, finds
-    every such pair by an equality join.
+    and distance. A fingerprint is cut into ``blocks``. With at most ``radius`` bits changed, some block has
+    at most ``radius // blocks`` of them. So each stored fingerprint stands under each of its blocks, each
+    query looks under all values so near to its own blocks, and an equality join finds every such pair.
     """
-    if not 0 <= radius < blocks:
-        raise ValueError("blocks must exceed the radius")
+    if radius < 0 or not 3 <= blocks <= BITS // 4:
+        raise ValueError("the radius must not be negative, and a block has 1 to 11 hex digits")
     bounds = [i * (BITS // 4) // blocks for i in range(blocks + 1)]
 
-    def permuted(df: DataFrame, name: str) -> DataFrame:
-        def key(chosen: tuple[int, ...]) -> Column:
-            return F.concat(*(F.substring("fingerprint", bounds[i] + 1, bounds[i + 1] - bounds[i]) for i in chosen))
-
-        tables = [F.struct(F.lit(n).alias("n"), key(c).alias("key")) for n, c in enumerate(combinations(range(blocks), blocks - radius))]
-        return df.select(F.col("fingerprint").alias(name), F.inline(F.array(*tables)).alias("n", "key"))
-
-    pairs = permuted(queries, "query").join(permuted(fingerprints, "fingerprint"), ["n", "key"])
-    near = pairs.withColumn("distance", hamming(F.col("query"), F.col("fingerprint"))).where(F.col("distance") <= radius)
-    return near.select("query", "fingerprint", "distance").distinct()
+    def number(start: int, stop: int) -> Column:
+        return F.conv(F.substring("fingerprint", start + 1, stop - start), 16, 10).cast("long")
+
+    def flips(width: int) -> Column:
+        values = [sum(1 << b for b in bits) for n in range(radius // blocks + 1) for bits in combinations(range(width), n)]
+        return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
+
+    def keyed(df: DataFrame, name: str) -> DataFrame:
+        longs = [F.shiftleft(number(16 * i, 16 * i + 8), 32).bitwiseOR(number(16 * i + 8, 16 * i + 16)).alias(f"{name}{i}") for i in range(LONGS)]
+        tables = [F.struct(F.lit(n).alias("n"), number(bounds[n], bounds[n + 1]).alias("key")) for n in range(blocks)]
+        return df.select(*longs, F.inline(F.array(*tables)).alias("n", "key"))
+
+    def text(name: str) -> Column:
+        return F.lower(F.concat(*(F.lpad(F.hex(f"{name}{i}"), 16, "0") for i in range(LONGS))))
+
+    widths = sorted({4 * (b - a) for a, b in zip(bounds, bounds[1:], strict=False)})
+    near_keys = F.lit(None).cast("array<long>")
+    for width in widths:
+        near_keys = F.when(F.col("n").isin([n for n in range(blocks) if 4 * (bounds[n + 1] - bounds[n]) == width]), flips(width)).otherwise(near_keys)
+    asked = keyed(queries, "q").withColumn("flip", F.explode(near_keys)).withColumn("key", F.col("key").bitwiseXOR(F.col("flip"))).drop("flip")
+    stored = keyed(fingerprints, "f").withColumnsRenamed({"n": "_n", "key": "_key"})
+    distance = sum((F.bit_count(F.col(f"q{i}").bitwiseXOR(F.col(f"f{i}"))) for i in range(LONGS)), F.lit(0))
+
+    def apart(n: int) -> Column:
+        """Bits in which the n-th blocks of a pair differ."""
+        block = ((1 << 4 * (bounds[n + 1] - bounds[n])) - 1) << BITS - 4 * bounds[n + 1]
+        parts = [block >> 64 * (LONGS - 1 - i) & (1 << 64) - 1 for i in range(LONGS)]
+        return sum((F.bit_count(F.col(f"q{i}").bitwiseXOR(F.col(f"f{i}")).bitwiseAND(F.lit(m - (m >> 63 << 64)).cast("long")))
+                    for i, m in enumerate(parts) if m), F.lit(0))
+
+    # A pair that is near in several blocks counts in the first of them only.
+    first = F.coalesce(*(F.when(apart(n) <= radius // blocks, n) for n in range(blocks)))
+    pairs = asked.join(stored, (F.col("n") == F.col("_n")) & (F.col("key") == F.col("_key")) & (distance <= radius) & (F.col("n") == first))
+    return pairs.select(text("q").alias("query"), text("f").alias("fingerprint"), distance.alias("distance"))
 
 
 def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:

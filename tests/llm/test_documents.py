@@ -167,6 +167,24 @@ def test_fingerprints_tell_near_from_far(spark, docs, empty):
     assert fingerprints.simhash(empty, ["doc_id"]).count() == 0
 
 
+def test_near_copies_lie_within_the_radius(spark):
+    base = prose(300, 7)
+    texts = [(0, base), *((k, near_copy(base, k, k)) for k in (1, 3, 10)), (20, prose(300, 8))]
+    prints = fingerprints.simhash(spark.createDataFrame(texts, "doc_id long, text string"), ["doc_id"])
+    found = fingerprints.within_radius(prints.where("doc_id = 0"), prints).join(prints, "fingerprint")
+    assert {r["doc_id"] for r in found.collect()} == {0, 1, 3, 10}
+
+
+def test_default_search_equals_brute_force(spark):
+    rng = random.Random(5)
+    values = [rng.getrandbits(128) for _ in range(20)]
+    values += [v ^ sum(1 << b for b in rng.sample(range(128), k)) for v in values[:20] for k in (10, 22, 23, 24)]
+    table = spark.createDataFrame([(f"{v:032x}",) for v in set(values)], "fingerprint string")
+    found = [(r["query"], r["fingerprint"], r["distance"]) for r in fingerprints.within_radius(table, table).collect()]
+    near = [(a, b, (a ^ b).bit_count()) for a in set(values) for b in set(values)]
+    assert sorted(found) == sorted((f"{a:032x}", f"{b:032x}", d) for a, b, d in near if d <= fingerprints.RADIUS)
+
+
 def test_radius_search_equals_brute_force(spark):
     rng = random.Random(3)
     values = [rng.getrandbits(128) for _ in range(40)]
