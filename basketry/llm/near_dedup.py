@@ -10,8 +10,9 @@ values of the signature: similar sets share a long prefix in some order and come
   The orders are range partitioned, which also splits regions of any size.
 * Clusters: candidates whose signatures agree enough are joined into clusters. No link leaves a cluster.
 * Confirmation: the texts of each cluster are read again and every link inside it is decided on the
-  full sets, by counting shared shingles exactly. A cluster beyond ``RUN_SHINGLES`` is confirmed in
-  overlapping runs along every sorted order instead of in one piece, so no task holds an unbounded group.
+  full sets, by counting shared shingles exactly. A cluster beyond ``RUN_SHINGLES`` is first confirmed in
+  overlapping runs along every sorted order, so no task holds an unbounded group. Members that this leaves
+  apart are then joined on their rarest shingles, of which sets alike enough share one, and compared in full.
 
 Two sets are linked when |A and B| / |A or B| >= ``percent`` / 100. A null or empty text has an empty set,
 which is linked with nothing. Rows without a doc_id take no part and keep a null component. Rows that
@@ -42,6 +43,8 @@ NEIGHBOURS = 32
 EQUAL_VALUES = 40
 #: Most shingles confirmed together, and nodes that one run shares with the next.
 RUN_SHINGLES, OVERLAP = 4_000_000, 256
+#: Bits of a shingle by which its frequency is counted, and holders of a shingle that one join task takes.
+FREQUENCY_BITS, HOLDERS = 18, 1000
 
 _FACTORS = np.random.default_rng(20_240_601).integers(1, 1 << 63, SIGNATURE_VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -170,6 +173,84 @@ def _confirm(batches: Iterator[pa.RecordBatch], width: int, percent: int, most:
         yield links()
 
 
+def _links_apart(members: DataFrame, found: DataFrame, width: int, percent: int) -> DataFrame:
+    """Every link between ``members`` (node, set_key, text) whose ends the links ``found`` do not connect.
+
+    With shingles in one order, rarest first, two sets that are alike enough share one of the first
+    ``reach`` shingles of the larger and the first ``indexed`` ones of the smaller. Of the holders of a
+    shingle, those in its largest component need no comparison with each other.
+    """
+    def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(n, c, k, shingle_set(t, width).tobytes()) for n, c, k, t in zip(*(col.to_pylist() for col in batch.columns), strict=True)]
+            rows = [r for r in rows if xxhash.xxh3_128_digest(r[3]) == r[2]]  # else another text under the same doc_id
+            yield pa.record_batch([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                  names=["node", "component", "set_key", "shingles"])
+
+    def bucket(shingles: np.ndarray) -> np.ndarray:
+        return (shingles >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        for batch in batches:
+            for data in batch.column(0).to_pylist():
+                np.add.at(counts, bucket(np.frombuffer(data, np.uint64)), 1)
+        at = np.flatnonzero(counts)
+        yield pa.record_batch([pa.array(at), pa.array(counts[at])], names=["bucket", "n"])
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for component, key, data in zip(*(col.to_pylist() for col in batch.columns), strict=True):
+                own = np.frombuffer(data, np.uint64)
+                size = len(own)
+                reach = size + 1 + -percent * size // 100
+                indexed = size + 1 + -2 * percent * size // (100 + percent)
+                first = own[np.lexsort((own, frequency.value[bucket(own)]))[:reach]]
+                yield pa.record_batch([pa.array(first.view(np.int64)), pa.array([key] * len(first), pa.binary()), pa.array(np.full(len(first), component)),
+                                       pa.array(np.full(len(first), size)), pa.array(np.arange(len(first)) < indexed)],
+                                      names=["shingle", "set_key", "component", "size", "indexed"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            links = []
+            for a, b, x, y in zip(*(col.to_pylist() for col in batch.columns), strict=True):
+                x, y = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
+                shared = len(np.intersect1d(x, y, assume_unique=True))
+                if 100 * shared >= percent * (len(x) + len(y) - shared):
+                    links.append((a, b))
+            yield pa.record_batch([pa.array([k[i] for k in links], pa.int64()) for i in (0, 1)], names=["src", "dst"])
+
+    groups = connected_components(members.select("node").distinct(), found)
+    sets, _ = materialize(members.join(groups, "node").select("node", "component", "set_key", "text")
+                          .mapInArrow(read_sets, "node long, component long, set_key binary, shingles binary").dropDuplicates(["set_key"]))
+    counted = sets.select("shingles").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    frequencies = np.zeros(1 << FREQUENCY_BITS, np.int64)
+    frequencies[counted.column("bucket").to_numpy()] = counted.column("n").to_numpy()
+    frequency = sets.sparkSession.sparkContext.broadcast(frequencies)  # of fixed size
+
+    held, _ = materialize(sets.select("component", "set_key", "shingles").mapInArrow(
+        rarest, "shingle long, set_key binary, component long, size long, indexed boolean"))
+    shares = held.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("n"))
+    split = (shares.groupBy("shingle").agg(F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("holders"),
+                                           F.count(F.lit(1)).alias("components")).where("components > 1"))
+    held, _ = materialize(held.join(split, "shingle").withColumn("inner", F.col("component") == F.col("largest"))
+                          .withColumn("parts", (F.col("holders") / HOLDERS).cast("int") + 1)
+                          .select("shingle", "set_key", "component", "size", "indexed", "inner", "parts"))
+
+    def meet(few: DataFrame, many: DataFrame, smaller: str, larger: str) -> DataFrame:
+        """Pairs that share a shingle; the holders in ``many`` are dealt out over its parts."""
+        a = few.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).alias("a")
+        b = many.withColumn("part", F.pmod(F.hash("set_key"), F.col("parts"))).alias("b")
+        alike = f"{smaller}.size <= {larger}.size AND 100 * {smaller}.size >= {percent} * {larger}.size AND a.component <> b.component"
+        return (a.join(b, F.expr(f"a.shingle = b.shingle AND a.part = b.part AND {alike}"))
+                .select(F.least("a.set_key", "b.set_key").alias("x"), F.greatest("a.set_key", "b.set_key").alias("y")))
+
+    outer = held.where("NOT inner")
+    pairs = meet(outer.where("indexed"), held, "a", "b").union(meet(outer, held.where("inner AND indexed"), "b", "a")).distinct()
+    x, y = (sets.select(F.col("set_key").alias(k), F.col("node").alias(f"{k}_node"), F.col("shingles").alias(f"{k}_set")) for k in "xy")
+    return pairs.join(x, "x").join(y, "y").select("x_node", "y_node", "x_set", "y_set").mapInArrow(compare, "src long, dst long")
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, run_shingles: int = RUN_SHINGLES) -> DataFrame:
     """The near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -208,7 +289,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, run_shin
         runs = (turned.join(large.select("node", "cluster", "set_key"), "node").join(read, "node")
                 .withColumn("place", F.col("region")).select(columns)
                 .repartitionByRange(parts, "cluster", "place", "prefix").sortWithinPartitions("cluster", "place", "prefix", "node"))
-        edges = edges.union(confirmed(runs))
+        found, _ = materialize(confirmed(runs))
+        apart = _links_apart(large.select("node", "set_key").join(read, "node"), found, width, percent)
+        edges = edges.union(found).union(apart)
     edges, _ = materialize(edges)
     groups = connected_components(edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct(), edges)
 

@@ -96,6 +96,15 @@ def test_near_duplicates_equal_brute_force(docs, run_shingles):
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in found)
 
 
+def test_no_link_of_a_large_cluster_depends_on_its_runs(spark):
+    """Many texts alike in 70 per cent, each with one near copy, in runs of two."""
+    base = prose(150, 9)
+    texts = {i: near_copy(base, 7, i) for i in range(250)}
+    texts |= {1000 + i: near_copy(t, 6, 1000 + i) for i, t in texts.items()}
+    found = near_dedup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), width=2, run_shingles=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(texts, 2)
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
