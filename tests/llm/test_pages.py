@@ -46,3 +46,38 @@ def test_pages_follow_the_path_of_their_host(spark):
     found = {r["page_id"]: r["text"] for r in extract_text(pages).collect()}
     assert found[5] == "short" and found[6] == "" and len(found) == 7
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("page", [
+    "<html><head><title>x</title><meta charset=utf-8><body><h1>Title</h1><p>{long}</p>",
+    "<html><head><title>x</title><h1>Title</h1><p>{long}</p>",
+    "<body><form id='page'><nav>Menu</nav><div><h1>Title</h1><p>{long}</p></div><input></form>",
+    "<body><h1>Title</h1><form><p>{long}</p></form>",
+    "<body><div class='overflow-hidden'><article><h1>Title</h1><p>{long}</p></article></div>",
+    "<body><div class='sidebar-right'><article><h1>Title</h1><p>{long}</p></article></div>",
+    "<body><article><h1 id='related-work'>Title</h1><p title='hidden gems'>{long}</p></article>",
+    "<body><article><h1 id='search-algorithms'>Title</h1><p>{long}</p></article>",
+    "<body><article><h1 id='advertising' class='ad'>Title</h1><section id='related-work'>{long}</section></article>",
+    *(f"<body><article><h1>Title</h1><div class='{name}'>Left out</div><p>{{long}}</p></article>" for name in (
+        "ad-wrapper", "newsletter-text", "comment-content", "cookie-text", "sponsored-post", "promo-body")),
+    "<body><article><h1>Title</h1><p>{long}</p><div hidden>Left out</div><p style='display: none'>Left out</p></article>",
+])
+def test_whole_articles_and_nothing_else(page):
+    long = "text of the article " * 20
+    assert main_text(page.format(long=long)) == f"Title {long.strip()}"
+
+
+def test_text_that_repeats_beside_different_articles_is_left_out(spark):
+    page = "<article><h1>Title {0}</h1><p>{1}</p><p>Shared words.</p><div class='zz{0}'>Join us today</div><div class='own'>Own words {1}</div></article>"
+    rows = [(i, "http://a.example/", page.format(i, f"Story number {i} " * 9)) for i in range(6)]
+    rows += [(10 + i, "http://b.example/", page.format(7, "One story on several pages " * 5)) for i in range(6)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i in range(6):
+        story = f"Story number {i} " * 9
+        assert found[i] == f"Title {i} {story}Shared words. Own words {story}".strip()
+        assert found[10 + i].count("Join us today") == 1
+
+
+def test_a_very_long_page():
+    paragraphs = [f"Paragraph {i} of a very long page." for i in range(40_000)]
+    assert main_text("<article>" + "".join(f"<p>{p}" for p in paragraphs) + "<div class='ad'>" * 300) == " ".join(paragraphs)
