@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import materialize, shuffle_partitions
@@ -146,14 +146,25 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row of each group of equal texts, all columns as they were."""
-    keys = mark_copies(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"))
+    """``docs`` with one row of each group of equal texts, all columns as they were.
+
+    Only the keys of copies are joined to the documents, so texts stay where they lie while those keys are few. Of
+    rows that repeat both doc_id and text one stays; only these rows are shuffled.
+    """
+    def key(doc_id: Column, sha256: Column) -> Column:
+        return F.concat_ws(":", doc_id.cast("long").cast("string"), sha256)
+
+    copies = mark_copies(docs).where("group_size > 1")
+    keys, _ = materialize(copies.groupBy(key(F.col("doc_id"), F.col("text_sha256")).alias("copy_key"))
+                          .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows")).where("NOT stays OR rows > 1"))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    keyed = docs.withColumn("_sha", F.sha2(F.translate(F.coalesce("text", F.lit("")), upper, lower).cast("binary"), 256))
-    keyed = keyed.withColumn("_id", F.col("doc_id").cast("long"))
-    same = keyed["_id"].eqNullSafe(keys["_id"]) & (keyed["_sha"] == keys["_sha"])
-    # Rows repeated with their doc_id all meet the same key; one of them stays.
-    return keyed.join(keys, same, "left_semi").dropDuplicates(["_sha"]).drop("_id", "_sha")
+    own = key(docs["doc_id"], F.sha2(F.translate(F.coalesce(docs["text"], F.lit("")), upper, lower).cast("binary"), 256))
+    single = docs.join(keys, own == keys["copy_key"], "left_anti")
+    repeated = keys.where("stays")
+    if repeated.isEmpty():
+        return single
+    several = docs.join(repeated, own == repeated["copy_key"], "left_semi").select(F.struct("*").alias("row"), own.alias("copy_key"))
+    return single.union(several.dropDuplicates(["copy_key"]).select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

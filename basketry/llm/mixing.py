@@ -3,24 +3,27 @@
 The domains of a corpus are known for a table of labelled documents only. A classifier learns them from a
 bounded sample of those (``SAMPLE_TEXTS``) and gives every document its probabilities, so a document
 belongs in part to several domains. A domain then has an expected number of tokens: over all documents,
-rate times tokens times probability. The rates, none negative, are fitted so that these totals meet the
-targets: each step of projected gradient descent sums the totals over all documents in Spark and corrects
-one number per domain, from which every document's rate follows.
+rate times tokens times probability. The rates, none negative, are fitted by least squares so that these totals
+meet the targets: each step of projected gradient descent sums the totals over all documents in Spark and corrects
+one number per domain, from which every document's rate follows. Gaps are weighed by how much the domains overlap
+in the documents that still count, so that mixed documents do not slow the descent. It ends when the targets are
+met, or when the gap no longer shrinks: then they cannot be reached, and a warning names the domains.
 
 A document is then repeated or left out by its rate: the whole part of it always counts, the rest decides
 by the hash of its doc_id. A null text has no tokens. Labels of other domains than the targets are
-ignored; without any label every domain is equally likely.
+ignored. Without any label there is nothing to weigh: every domain is equally likely, and every rate is 1.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.features import BUCKETS, STATISTICS, text_features
@@ -32,8 +35,8 @@ SAMPLE_TEXTS = 8000
 EPOCHS, RATE = 5, 0.1
 #: Share of tokens for each domain of the labels: sound text, toxic text, and text of poor form.
 TARGETS = {"sound": 0.95, "toxic": 0.02, "poor": 0.03}
-#: The descent ends when every total is this near to its target, or after so many steps.
-TOLERANCE, STEPS = 1e-3, 40
+#: The descent ends when every total is this near to its target, or when so many steps have not made the gap smaller.
+TOLERANCE, PATIENCE = 1e-3, 8
 
 
 @dataclass
@@ -98,10 +101,14 @@ def memberships(docs: DataFrame, model: DomainModel) -> DataFrame:
     return docs.select("doc_id", belong(F.col("text").cast("binary")).alias("m")).select("doc_id", "m.tokens", "m.posteriors")
 
 
-def _rate(corrections: np.ndarray):
-    """1 plus the corrections weighted by a document's posteriors, projected to 0 where negative."""
+def _rate(corrections: np.ndarray) -> Column:
+    """1 plus the corrections weighted by a document's posteriors, projected to 0 where negative.
+
+    A rate within a hundredth of a whole number is that number, so that documents of one sound domain all stay.
+    """
     parts = (F.col("posteriors")[i] * float(c) for i, c in enumerate(corrections))
-    return F.greatest(F.lit(0.0), sum(parts, F.lit(1.0)))
+    rate = F.greatest(F.lit(0.0), sum(parts, F.lit(1.0)))
+    return F.when(F.abs(rate - F.round(rate)) < 0.01, F.round(rate)).otherwise(rate)
 
 
 def fit_rates(members: DataFrame, targets: Mapping[str, float], total: float | None = None) -> np.ndarray:
@@ -109,24 +116,37 @@ def fit_rates(members: DataFrame, targets: Mapping[str, float], total: float | N
 
     ``total`` is the number of tokens to reach. By default it lets the first domain keep all that it has.
     """
-    wanted = np.array(list(targets.values()), dtype=float)
+    wanted, n = np.array(list(targets.values()), dtype=float), len(targets)
     wanted /= wanted.sum()
 
-    def totals(corrections: np.ndarray) -> np.ndarray:
-        tokens = F.col("tokens") * _rate(corrections)
-        row = members.agg(*(F.sum(tokens * F.col("posteriors")[i]) for i in range(len(wanted)))).first()
-        return np.array([x or 0.0 for x in row])
-
-    corrections = np.zeros(len(wanted))
-    have = own = totals(corrections)
-    goal = wanted * (total if total is not None else own[0] / max(wanted[0], 1e-9))
-    for _ in range(STEPS):
-        if np.all(np.abs(have - goal) <= TOLERANCE * np.maximum(goal, 1)):
+    def totals(corrections: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Expected tokens of each domain, and of each two domains what the documents that count have in common."""
+        p, rate = F.col("posteriors"), _rate(corrections)
+        counts = F.when(rate > 0, F.col("tokens")).otherwise(0)
+        row = members.agg(*(F.sum(F.col("tokens") * rate * p[i]) for i in range(n)), *(F.sum(counts * p[i] * p[j]) for i in range(n) for j in range(n))).first()
+        found = np.array([x or 0.0 for x in row])
+        return found[:n], found[n:].reshape(n, n)
+
+    corrections = np.zeros(n)
+    have, common = totals(corrections)
+    goal = wanted * (total if total is not None else have[0] / max(wanted[0], 1e-9))
+    least, waited, step = np.inf, 0, 1.0
+    while True:
+        gaps = np.abs(have - goal) / np.maximum(goal, 1)
+        if gaps.max(initial=0) < 0.99 * least:
+            least, missed, waited = gaps.max(initial=0), gaps > TOLERANCE, 0
+            best = corrections, have, common
+        else:
+            waited, step = waited + 1, step / 2
+        if least <= TOLERANCE or waited == PATIENCE:
             break
-        # The squared gap of each domain counts in units of the tokens that it has.
-        corrections -= np.where(own > 0, (have - goal) / np.maximum(own, 1e-9), 0)
-        have = totals(corrections)
-    return corrections
+        corrections, have, common = best
+        corrections = corrections - step * np.linalg.pinv(common, rcond=1e-9, hermitian=True) @ (have - goal)
+        have, common = totals(corrections)
+    if missed.any():
+        names = ", ".join(name for name, far in zip(targets, missed, strict=True) if far)
+        warnings.warn(f"targets that cannot be reached: {names}; the largest gap is {least:.1%}", stacklevel=2)
+    return best[0]
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS, total: float | None = None) -> DataFrame:
@@ -135,18 +155,20 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TAR
     Columns: doc_id, tokens, posteriors (in the order of ``targets``), rate, and copies, the number of
     times that the document is taken.
     """
+    labelled = labelled.where(F.col("domain").isin(list(targets)))
     members, _ = materialize(memberships(docs, learn_domains(labelled, list(targets))))
-    rated = members.withColumn("rate", _rate(fit_rates(members, targets, total)))
+    known = not labelled.isEmpty()
+    rated = members.withColumn("rate", _rate(fit_rates(members, targets, total) if known else np.zeros(len(targets))))
     chance = F.pmod(F.xxhash64("doc_id", F.lit("mix")), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    # A rate within a hundredth of a whole number is that number, so that sound documents all stay.
-    return rated.withColumn("copies", F.when(F.abs(F.col("rate") - F.round("rate")) < 0.01, F.round("rate")).otherwise(F.floor(F.col("rate") + chance)).cast("int"))
+    return rated.withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
 
 
 def take_mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
     """``docs`` with every row left out or repeated by its rate, all columns as they were."""
-    copies = mix(docs, labelled, targets).where("copies <> 1").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    taken = docs.join(copies, "doc_id", "left").withColumn("_copies", F.coalesce("_copies", F.lit(1)))
-    return taken.where("_copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(docs.columns)
+    copies = (mix(docs, labelled, targets).where("copies <> 1").groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("times")))
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("own_id"))
+    taken = rows.join(copies, F.col("own_id").eqNullSafe(F.col("mixed_id")), "left")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.coalesce("times", F.lit(1))))).select("row.*")
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -274,7 +274,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, run_shin
     members = nodes.join(clusters, "node").select("node", F.col("component").alias("cluster"), "set_key", "signature", "n_shingles")
     weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
     members, _ = materialize(members.join(weights, "cluster"))
-    read = texts.withColumnRenamed("doc_id", "node")
+    # Few documents are in clusters, so a narrow list of them picks their texts before anything is shuffled.
+    read = texts.withColumnRenamed("doc_id", "node").join(members.select("node"), "node", "left_semi")
 
     def confirmed(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(lambda b: _confirm(b, width, percent, run_shingles), links)

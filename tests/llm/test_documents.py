@@ -219,8 +219,8 @@ def with_text(like, text: str):
 
 def test_languages_on_held_out_rows(labelled, docs, empty):
     model = language_id.learn_languages(labelled.where("doc_id < 160"))
-    found = language_id.identify(labelled.where("doc_id >= 160"), model)
-    assert found.where("lang_pred <> lang OR rejected").count() == 0
+    found = language_id.identify(labelled.where("doc_id >= 160"), model).join(labelled.select("doc_id", "lang"), "doc_id")
+    assert found.count() == 80 and found.where("lang_pred <> lang OR rejected").count() == 0
     odd = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, model).collect()}
     assert odd[0] == odd[1] == odd[2] == "und" and odd[3] != "und"
     both = " ".join(r["text"] for r in labelled.where("doc_id IN (160, 161)").collect())
@@ -229,6 +229,16 @@ def test_languages_on_held_out_rows(labelled, docs, empty):
     assert language_id.identify(with_text(labelled, "uvwxyz zyxwvu"), model).where("NOT rejected").count() == 0
     assert language_id.learn_languages(empty) is None
     assert language_id.identify(empty, None).count() == 0
+    assert language_id.identify(docs, None).where("lang_pred = 'und' AND score = 0 AND NOT rejected").count() == docs.count()
+
+
+def test_languages_are_learnt_from_whole_texts(spark):
+    """Texts that begin alike for 100 words and differ only after that."""
+    same, words = prose(100, 5), {"first": "uvw vwu wuv", "second": "xyz yzx zxy"}
+    rows = [(i, f"{same} " + f"{words[lang]} " * 60, lang) for i in range(60) for lang in words]
+    model = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for lang, end in words.items():
+        assert model.languages[model.probabilities(end.encode()).argmax()] == lang
 
 
 def test_quality_on_held_out_rows(labelled, docs, empty):
@@ -248,3 +258,18 @@ def test_rates_meet_the_targets(labelled, empty):
     assert taken.where("label = 1").count() >= labelled.where("label = 1").count()
     assert taken.where("label = 0").count() < labelled.where("label = 0").count() * 0.6
     assert mixing.mix(empty, empty.withColumn("domain", F.col("lang"))).count() == 0
+
+
+@pytest.mark.parametrize("share", [0.58, 0.55, 0.42])
+def test_targets_are_met_where_domains_overlap(spark, share):
+    rows = [(i, 100 + i % 7, [0.6, 0.4] if i % 2 else [0.4, 0.6]) for i in range(400)]
+    members = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
+    rated = members.withColumn("rate", mixing._rate(mixing.fit_rates(members, {"a": share, "b": 1 - share})))
+    a, b = rated.agg(*(F.sum(F.col("tokens") * F.col("rate") * F.col("posteriors")[i]) for i in (0, 1))).first()
+    assert abs(a / (a + b) - share) < 0.002
+
+
+def test_targets_out_of_reach_are_named(spark):
+    members = spark.createDataFrame([(1, 100, [0.6, 0.4]), (2, 100, [0.4, 0.6])], "doc_id long, tokens long, posteriors array<double>")
+    with pytest.warns(UserWarning, match="cannot be reached: .*b"):
+        mixing.fit_rates(members, {"a": 0.9, "b": 0.1})
