@@ -9,13 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.llm import exact_dedup, language_id, mixing, near_dedup, packing
-from basketry.session import materialize
+from basketry.session import materialize, remove_table
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that the model knows."""
-    found = language_id.identify(docs, language_id.learn_languages(docs))
-    return found.where("NOT rejected").select(docs.columns)
+    """Documents in a language that the model knows; all of them where no document's language is known."""
+    return language_id.keep_known(docs, language_id.learn_languages(docs))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -29,7 +28,7 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 
 def mixed_domains(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Sound documents, and as much toxic and poor text as the target weights allow."""
+    """Sound documents, and as much toxic and poor text as the target weights allow; all of them without labels."""
     return mixing.take_mixed(docs, mixing.labelled_domains(docs, spark.read.parquet(f"{tables}/labels.parquet")))
 
 
@@ -48,8 +47,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
-    """Apply all stages to the documents table in the folder ``tables``."""
-    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    """Apply all stages to the documents table in the folder ``tables``; only the last stage's table stays."""
+    docs, before = spark.read.parquet(f"{tables}/documents.parquet"), None
     for _, stage in STAGES:
-        docs, _ = materialize(stage(spark, docs, tables))
+        docs, path = materialize(stage(spark, docs, tables))
+        if before:
+            remove_table(spark, before)
+        before = path
     return docs
