@@ -66,18 +66,20 @@ class Level:
 class LevelwiseMiner:
     """Frequent itemsets of (segments..., tid, item) rows at an absolute, inclusive threshold.
 
-    ``support_of`` counts the rows of each set; no set may count more than one of its subsets.
+    ``support_of`` counts the rows of each set; no set may count more than one of its subsets. Sets that hold one of
+    the ascending pairs ``items`` of ``apart`` are left out.
     """
 
     def __init__(self, pairs: DataFrame, min_support: int, segments: Sequence[str] = (),
                  tid: str = "tid", item: str = "item", split_items: int = SPLIT_ITEMS,
-                 support_of: Callable[[DataFrame, list[str]], DataFrame] = transactions):
+                 support_of: Callable[[DataFrame, list[str]], DataFrame] = transactions, apart: DataFrame | None = None):
         check_min_support(min_support)
         if split_items < 1:
             raise ValueError("split_items must be at least 1")
         self.min_support = int(min_support)
         self.split_items = int(split_items)
         self._support_of = support_of
+        self._apart = apart
         self._tables: list[str] = []
         self._cached: list[DataFrame] = []
         self.keys = list(segments)
@@ -146,6 +148,8 @@ class LevelwiseMiner:
                         known.select(*keys, F.col("items").alias("_sub")), [*keys, "_sub"], "left_semi")
             cand = cand.select(*keys, "tid", "_parts", F.concat("items", F.array("next")).alias("items"),
                                F.col("next").alias("last"))
+            if size == 2 and self._apart is not None:  # larger sets grow from the pairs that remain
+                cand = cand.join(self._apart, "items", "left_anti")
             supports = self._write(self._support_of(cand, [*keys, "items"]).where(F.col("support") >= ms))
             if supports.isEmpty():
                 return
@@ -154,15 +158,15 @@ class LevelwiseMiner:
 
 
 def frequent_itemsets(pairs: DataFrame, min_support: int, min_size: int = 1, max_size: int | None = None,
-                      segments: Sequence[str] = (),
-                      support_of: Callable[[DataFrame, list[str]], DataFrame] = transactions) -> DataFrame:
+                      segments: Sequence[str] = (), support_of: Callable[[DataFrame, list[str]], DataFrame] = transactions,
+                      apart: DataFrame | None = None) -> DataFrame:
     """(segments..., items, support) for every frequent set with min_size <= size <= max_size.
 
     ``items`` is ascending (binary order for text items, numeric for ids).
     """
     if min_size < 1 or (max_size is not None and max_size < min_size):
         raise ValueError("need 1 <= min_size <= max_size")
-    miner = LevelwiseMiner(pairs, min_support, segments, support_of=support_of)
+    miner = LevelwiseMiner(pairs, min_support, segments, support_of=support_of, apart=apart)
     keys = list(segments)
     parts = [lvl.supports.select(*keys, "items", F.col("support").cast("long"))
              for lvl in miner.levels(max_size) if lvl.size >= min_size]

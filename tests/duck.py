@@ -24,7 +24,8 @@ def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def _norm(v):
     if isinstance(v, float):
-        return round(v, 9) if math.isfinite(v) else v
+        # Sums of doubles differ in their last digits with the order of the rows.
+        return round(float(f"{v:.12g}"), 9) if math.isfinite(v) else v
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
