@@ -24,7 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.session import materialize, shuffle_partitions
@@ -148,23 +148,23 @@ def mark_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each group of equal texts, all columns as they were.
 
-    Only the keys of copies are joined to the documents, so texts stay where they lie while those keys are few. Of
-    rows that repeat both doc_id and text one stays; only these rows are shuffled.
+    Only the ids of copies are joined to the documents, so texts stay where they lie while those ids are few. Where rows
+    with one doc_id partly stay, as repeated rows do, these rows alone are compared by their texts.
     """
-    def key(doc_id: Column, sha256: Column) -> Column:
-        return F.concat_ws(":", doc_id.cast("long").cast("string"), sha256)
+    marks, _ = materialize(mark_copies(docs).select(F.col("doc_id").alias("id"), F.col("text_sha256").alias("sha"), "kept"))
+    ids, _ = materialize(marks.groupBy("id").agg(F.max("kept").alias("partly"), F.min("kept").alias("whole")).where("NOT whole").select("id", "partly"))
+    own = docs["doc_id"].cast("long")
+    single = docs.join(ids.select("id"), own.eqNullSafe(ids["id"]), "left_anti")
+    partly = ids.where("partly")
+    if partly.isEmpty():
+        return single
 
-    copies = mark_copies(docs).where("group_size > 1")
-    keys, _ = materialize(copies.groupBy(key(F.col("doc_id"), F.col("text_sha256")).alias("copy_key"))
-                          .agg(F.max("kept").alias("stays"), F.count(F.lit(1)).alias("rows")).where("NOT stays OR rows > 1"))
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-    own = key(docs["doc_id"], F.sha2(F.translate(F.coalesce(docs["text"], F.lit("")), upper, lower).cast("binary"), 256))
-    single = docs.join(keys, own == keys["copy_key"], "left_anti")
-    repeated = keys.where("stays")
-    if repeated.isEmpty():
-        return single
-    several = docs.join(repeated, own == repeated["copy_key"], "left_semi").select(F.struct("*").alias("row"), own.alias("copy_key"))
-    return single.union(several.dropDuplicates(["copy_key"]).select("row.*"))
+    digest = F.sha2(F.translate(F.coalesce(docs["text"], F.lit("")), upper, lower).cast("binary"), 256)
+    several = docs.join(partly, own.eqNullSafe(partly["id"]), "left_semi").select(F.struct("*").alias("row"), own.alias("own_id"), digest.alias("own_sha"))
+    stay = marks.where("kept")
+    same = several["own_id"].eqNullSafe(stay["id"]) & (several["own_sha"] == stay["sha"])
+    return single.union(several.join(stay, same, "left_semi").dropDuplicates(["own_sha"]).select("row.*"))
 
 
 def document_copies(spark: SparkSession, tables: str) -> DataFrame:

@@ -77,6 +77,12 @@ def test_one_row_of_repeated_rows_stays(docs):
     assert kept.count() == exact_dedup.mark_copies(docs).where("kept").count()
 
 
+def test_a_reused_id_keeps_its_other_text(spark):
+    rows = [(1, "a"), (1, "b"), (2, "a"), (3, "c"), (None, "b"), (None, "d"), (None, "d")]
+    kept = exact_dedup.drop_copies(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, "b"), (2, "a"), (3, "c"), (None, "d")]
+
+
 def brute_components(texts: dict[int, str | None], width: int) -> dict[int, int]:
     sets = {i: set(shingle_set((t or "").encode(), width).tolist()) for i, t in texts.items()}
     component = {i: i for i in texts}
