@@ -43,8 +43,9 @@ def number_lines(scanned: DataFrame, root: str) -> DataFrame:
     before = F.sum("_lines").over(Window.partitionBy("_path").orderBy("_block")
                                   .rowsBetween(Window.unboundedPreceding, -1))
     splits = splits.withColumn("_lines_before", F.coalesce(before, F.lit(0)))
-    # One row per file split; adaptive execution broadcasts it when it is small.
-    numbered = rows.join(splits.select("_path", "_block", "_first_row", "_lines_before"), ["_path", "_block"])
+    # One row per file split: never more than the list of splits that the scan itself is planned from. Sent to every
+    # task, it leaves the text where it was read.
+    numbered = rows.join(F.broadcast(splits.select("_path", "_block", "_first_row", "_lines_before")), ["_path", "_block"])
     rel = F.expr(f"substring(_path, {len(root) + 2})")
     return numbered.select(
         rel.alias("file_name"),
