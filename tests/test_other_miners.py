@@ -52,7 +52,7 @@ def test_bitmaps_have_one_size(spark):
 @pytest.mark.parametrize(("fraction", "max_size"), [(0.5, None), (0.05, 4)])
 def test_sampled_then_verified_is_exact(spark, fraction, max_size):
     rows = lines(3)
-    got = supports_of(sampled_then_verified(pairs_df(spark, rows), 6, max_size, fraction))
+    got = supports_of(sampled_then_verified(pairs_df(spark, rows), 6, max_size, fraction, fewest=1))
     assert got == frequent(rows, 6, 1, max_size)
 
 
