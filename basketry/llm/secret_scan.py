@@ -86,10 +86,13 @@ def scan_versions(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
     return joined.withColumn("findings", F.coalesce("findings", F.array().cast("array<struct<start:bigint,rank:int,kind:string,stop:bigint>>")))
 
 
-def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
-    """Secrets of every document: how many of each kind, and where."""
+def document_secrets(spark: SparkSession, tables: str, ledger: str | None = None) -> DataFrame:
+    """Secrets of every document: how many of each kind, and where.
+
+    With the ``ledger`` path of an earlier run, only texts that it lacks are scanned. Without one, a new ledger is made.
+    """
     docs = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
-    scanned = scan_versions(docs, new_run_dir(spark, "secret-ledger"))
+    scanned = scan_versions(docs, ledger or new_run_dir(spark, "secret-ledger"))
     spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["kind"], f["start"], f["stop"])), ",")
     kinds = F.transform("findings", lambda f: f["kind"])
     counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}") for rule in RULES]

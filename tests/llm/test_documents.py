@@ -279,3 +279,14 @@ def test_targets_out_of_reach_are_named(spark):
     members = spark.createDataFrame([(1, 100, [0.6, 0.4]), (2, 100, [0.4, 0.6])], "doc_id long, tokens long, posteriors array<double>")
     with pytest.warns(UserWarning, match="cannot be reached: .*b"):
         mixing.fit_rates(members, {"a": 0.9, "b": 0.1})
+
+
+def test_secret_job_scans_only_texts_that_its_ledger_lacks(spark, scratch):
+    folder, ledger = os.path.join(scratch, "secret-documents"), os.path.join(scratch, "kept-ledger")
+    texts = ["password = hunter2222", None, "nothing", "password = hunter2222"]
+    for n, scanned in ((3, 3), (4, 3)):
+        rows = [(i, t) for i, t in enumerate(texts[:n])]
+        spark.createDataFrame(rows, "doc_id long, text string").write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+        found = {r.doc_id: (r.n_assign, r.spans) for r in secret_scan.document_secrets(spark, folder, ledger).collect()}
+        assert found == {i: (1, "assign:0:21") if t and "password" in t else (0, "") for i, t in rows}
+        assert spark.read.parquet(ledger).count() == scanned
