@@ -8,6 +8,7 @@ import pytest
 
 from basketry.operators.bitmaps import bitmap_supports, item_bitmaps
 from basketry.operators.coverage import widest_reach
+from basketry.operators.depth_first import depth_first_itemsets
 from basketry.operators.occurrences import set_occurrences
 from basketry.operators.pair_buckets import frequent_pairs
 from basketry.operators.sample_mining import sampled_then_verified
@@ -56,6 +57,18 @@ def test_sampled_then_verified_is_exact(spark, fraction, max_size):
     assert got == frequent(rows, 6, 1, max_size)
 
 
+@pytest.mark.parametrize(("block", "max_size"), [(1000, None), (12, None), (7, 3), (1, 2)])
+def test_depth_first_is_exact(spark, block, max_size):
+    rows = lines(6)
+    got = supports_of(depth_first_itemsets(pairs_df(spark, rows), 9, max_size, block))
+    assert got == frequent(rows, 9, 1, max_size)
+
+
+def test_depth_first_without_frequent_items(spark):
+    assert depth_first_itemsets(pairs_df(spark, lines(6)), 1000).count() == 0
+    assert depth_first_itemsets(pairs_df(spark, []), 1).count() == 0
+
+
 def test_lookups_with_wide_transactions_split(spark):
     rows = lines(4)
     sets = [s for s in all_supports(rows, 3) if len(s) != 2]
