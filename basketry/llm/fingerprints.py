@@ -14,6 +14,7 @@ one document whose terms vote together. An empty table gives an empty result.
 from __future__ import annotations
 
 from itertools import combinations
+from math import comb
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ BITS = 64 * LONGS
 #: Most bits in which fingerprints found by ``within_radius`` differ, and the blocks of its tables. Texts that
 #: share 80 per cent of their word pairs differ in 12 to 15 bits as a rule, unrelated ones in about 64.
 RADIUS, BLOCKS = 23, 8
+#: Cost of looking under one more value, in comparisons of two fingerprints.
+LOOKUP = 50
 
 _PAIR = 0x0000000100000001  # one counter in each half of a long
 
@@ -68,6 +71,19 @@ def likeness(a: Column, b: Column) -> Column:
     return F.greatest(F.lit(0.0), F.cos(hamming(a, b) * F.lit(3.141592653589793 / BITS)))
 
 
+def blocks_for(fingerprints: int, radius: int = RADIUS) -> int:
+    """The number of blocks, at most ``BLOCKS``, that makes a query cheapest among so many fingerprints.
+
+    Fewer blocks are wider ones: a query looks under more values and meets fewer unrelated fingerprints there, so its
+    cost grows more slowly than the table. The pairs found are the same.
+    """
+    def cost(blocks: int) -> float:
+        values = blocks * sum(comb(BITS // blocks, n) for n in range(radius // blocks + 1))
+        return values * (LOOKUP + fingerprints / 2 ** (BITS / blocks))
+
+    return min(range(4, BLOCKS + 1), key=cost)
+
+
 def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RADIUS, blocks: int = BLOCKS) -> DataFrame:
     """Every pair of a query and a stored fingerprint that differ in at most ``radius`` bits.
 
@@ -112,7 +128,8 @@ def within_radius(queries: DataFrame, fingerprints: DataFrame, radius: int = RAD
 
     # A pair that is near in several blocks counts in the first of them only.
     first = F.coalesce(*(F.when(apart(n) <= radius // blocks, n) for n in range(blocks)))
-    pairs = asked.join(stored, (F.col("n") == F.col("_n")) & (F.col("key") == F.col("_key")) & (distance <= radius) & (F.col("n") == first))
+    # Spark sizes the queries before they are spread over their values, and would broadcast them by that size.
+    pairs = asked.join(stored.hint("merge"), (F.col("n") == F.col("_n")) & (F.col("key") == F.col("_key")) & (distance <= radius) & (F.col("n") == first))
     return pairs.select(text("q").alias("query"), text("f").alias("fingerprint"), distance.alias("distance"))
 
 
@@ -121,7 +138,8 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
 
     A document's edited text has its last third replaced by the beginning of the next document in
     descending doc_id; the first one follows the last. For every document whose doc_id is divisible by
-    100, ``similar`` counts the documents, itself included, with a fingerprint within the radius.
+    100, ``similar`` counts the documents, itself included, with a fingerprint within the radius. Rows without
+    a doc_id are left out.
     """
     docs = (spark.read.parquet(f"{tables}/documents.parquet").where("doc_id IS NOT NULL")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
@@ -141,10 +159,10 @@ def document_fingerprints(spark: SparkSession, tables: str) -> DataFrame:
     facts = [F.length("text").cast("long").alias("n_chars"), F.unhex(F.sha2(F.col("edited").cast("binary"), 256)).alias("edited_digest")]
     versions = both.select("doc_id", *facts, F.inline(F.array(
         F.struct(F.lit(False).alias("is_edited"), F.col("text")), F.struct(F.lit(True).alias("is_edited"), F.col("edited").alias("text")))))
-    return _compared(simhash(versions, ["doc_id", "is_edited", "n_chars", "edited_digest"]), links)
+    return _compared(simhash(versions, ["doc_id", "is_edited", "n_chars", "edited_digest"]), links, blocks_for(last))
 
 
-def _compared(prints: DataFrame, links: DataFrame) -> DataFrame:
+def _compared(prints: DataFrame, links: DataFrame, blocks: int) -> DataFrame:
     """The fingerprints of both versions of each document side by side, with those of the next document."""
     prints, _ = materialize(prints)
     own = prints.where("NOT is_edited").select("doc_id", "fingerprint")
@@ -154,7 +172,7 @@ def _compared(prints: DataFrame, links: DataFrame) -> DataFrame:
 
     stored = own.groupBy("fingerprint").agg(F.count(F.lit(1)).alias("documents"))
     asked = own.where("doc_id % 100 = 0").select("fingerprint").distinct()
-    similar = (within_radius(asked, stored.select("fingerprint")).join(stored, "fingerprint")
+    similar = (within_radius(asked, stored.select("fingerprint"), blocks=blocks).join(stored, "fingerprint")
                .groupBy(F.col("query").alias("fingerprint")).agg(F.sum("documents").alias("_similar")))
     a = F.col("fingerprint")
     return (own.join(edited, "doc_id").join(after, "doc_id").join(similar, "fingerprint", "left")

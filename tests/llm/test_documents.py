@@ -200,13 +200,19 @@ def test_default_search_equals_brute_force(spark):
     assert sorted(found) == sorted((f"{a:032x}", f"{b:032x}", d) for a, b, d in near if d <= fingerprints.RADIUS)
 
 
-def test_radius_search_equals_brute_force(spark):
+def test_larger_tables_have_wider_blocks():
+    blocks = [fingerprints.blocks_for(10 ** n) for n in range(12)]
+    assert blocks == sorted(blocks, reverse=True) and blocks[5] == 8 and blocks[-1] == 4
+
+
+@pytest.mark.parametrize(("radius", "blocks"), [(3, 5), (9, 4), (13, 6)])
+def test_radius_search_equals_brute_force(spark, radius, blocks):
     rng = random.Random(3)
     values = [rng.getrandbits(128) for _ in range(40)]
-    values += [v ^ sum(1 << b for b in rng.sample(range(128), k)) for v in values[:20] for k in (1, 3, 4)]
+    values += [v ^ sum(1 << b for b in rng.sample(range(128), k)) for v in values[:20] for k in (1, radius, radius + 1)]
     table = spark.createDataFrame([(f"{v:032x}",) for v in set(values)], "fingerprint string")
-    found = {(r["query"], r["fingerprint"]) for r in fingerprints.within_radius(table, table, 3, 5).collect()}
-    assert found == {(f"{a:032x}", f"{b:032x}") for a in set(values) for b in set(values) if (a ^ b).bit_count() <= 3}
+    found = {(r["query"], r["fingerprint"]) for r in fingerprints.within_radius(table, table, radius, blocks).collect()}
+    assert found == {(f"{a:032x}", f"{b:032x}") for a in set(values) for b in set(values) if (a ^ b).bit_count() <= radius}
 
 
 @pytest.fixture(scope="module")
