@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from basketry.operators.bitmaps import bitmap_supports, item_bitmaps
+from basketry.operators.bitmaps import bitmap_supports, item_bitmaps, pair_supports
 from basketry.operators.coverage import widest_reach
 from basketry.operators.depth_first import depth_first_itemsets
 from basketry.operators.occurrences import set_occurrences
@@ -50,6 +50,15 @@ def test_bitmaps_have_one_size(spark):
     assert supports_of(bitmap_supports(index, spark.createDataFrame([(["a", "b"],)], "items array<string>"))) == {("a", "b"): 2}
 
 
+def test_bitmaps_are_not_copied_to_each_pair(spark):
+    rows = lines(2)
+    index = item_bitmaps(pairs_df(spark, rows))
+    assert supports_of(pair_supports(index)) == {s: n for s, n in all_supports(rows, 2).items() if len(s) == 2}
+    # Nearly every item on every one of many transactions: whole bitmaps are compared.
+    dense = [(f"{t:04}", i) for t in range(3000) for i in "abcd" if (t + ord(i)) % 7]
+    assert supports_of(pair_supports(item_bitmaps(pairs_df(spark, dense)))) == {s: n for s, n in all_supports(dense, 2).items() if len(s) == 2}
+
+
 @pytest.mark.parametrize(("fraction", "max_size"), [(0.5, None), (0.05, 4)])
 def test_sampled_then_verified_is_exact(spark, fraction, max_size):
     rows = lines(3)
