@@ -1,89 +1,27 @@
-"""Frequent sets of every size, mined depth first in blocks of transactions.
+"""Frequent sets of every size, mined depth first.
 
-The transactions are hashed into blocks that one task can hold. A block keeps the transactions of each item as a bitmap and
-grows every set by one later item at a time, going deep into one prefix before it turns to the next, so it holds the bitmaps
-of one branch only. A set that is frequent over all transactions reaches its share of the threshold in at least one block. So
-the sets found in the blocks include all frequent ones, and what is left is to count each in the blocks where it stayed
-below its share. Sets that cannot reach the threshold even so are not counted again.
+Each item is mined apart from the others, in the transactions that hold it: every set grows by one more common item at a time,
+going deep into one path before it turns to the next. So a task holds the transactions of one path only, and no set is looked
+at that is not frequent over all transactions, however low the threshold.
 
-The number of shuffles is the same whatever the size of the sets, and a very common item is spread over all blocks.
+The number of shuffles does not grow with the size of the sets.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from basketry.operators.mining import check_min_support
-from basketry.operators.tidsets import distinct_pairs
-from basketry.session import materialize, remove_table
-
-#: Transactions of one block, on average.
-BLOCK = 32_768
-
-
-def _bitmaps(rows: pd.DataFrame) -> dict:
-    """{item: its transactions, as the bits of one number}, in ascending order of the items."""
-    places, tids = pd.factorize(rows["tid"])
-    held = {}
-    for item, at in sorted(rows.groupby("item").indices.items()):
-        bits = np.zeros(len(tids), bool)
-        bits[places[at]] = True
-        held[item] = int.from_bytes(np.packbits(bits).tobytes(), "big")
-    return held
-
+from basketry.operators.prefix_mining import ENTRIES, mine
 
-def _grow(prefix: list, members: list[tuple], least: int, max_size: int | None) -> Iterator[tuple[list, int]]:
-    """The sets that begin with ``prefix`` and their supports; ``members`` has the items that may follow, with the bitmaps of both."""
-    for n, (item, bits) in enumerate(members):
-        items = [*prefix, item]
-        yield items, bits.bit_count()
-        if max_size is None or len(items) < max_size:
-            longer = [(later, bits & other) for later, other in members[n + 1:]]
-            yield from _grow(items, [m for m in longer if m[1].bit_count() >= least], least, max_size)
 
-
-def depth_first_itemsets(pairs: DataFrame, min_support: int, max_size: int | None = None, block: int = BLOCK) -> DataFrame:
+def depth_first_itemsets(pairs: DataFrame, min_support: int, max_size: int | None = None, block: int = ENTRIES) -> DataFrame:
     """(items, support) of the frequent sets of up to ``max_size`` items, exactly.
 
-    It suits thresholds that leave each block some 25 transactions or more. Below that, chance makes many sets frequent in a
-    block, and mining level by level is cheaper.
+    ``block`` is the number of items that one task holds, in all transactions of a path. A path with more is dealt out by
+    its next item.
     """
     check_min_support(min_support)
     if block < 1 or (max_size is not None and max_size < 1):
         raise ValueError("block and max_size must be at least 1")
-    spark, item = pairs.sparkSession, pairs.schema["item"].dataType.simpleString()
-    held = distinct_pairs(pairs)
-    common = held.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_support)
-    kept, kept_path = materialize(held.join(common, "item", "left_semi"))
-    blocks = max(1, -(-kept.agg(F.approx_count_distinct("tid")).first()[0] // block))
-    least = -(-min_support // blocks)
-    kept = kept.withColumn("block", F.pmod(F.xxhash64("tid"), F.lit(blocks)).cast("int"))
-    schema = f"block int, items array<{item}>, support long"
-
-    def mine(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        members = [m for m in _bitmaps(rows).items() if m[1].bit_count() >= least]
-        found = [(key[0], items, support) for items, support in _grow([], members, least, max_size)]
-        return pd.DataFrame(found, columns=["block", "items", "support"])
-
-    def count(key: tuple, rows: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        bitmaps = _bitmaps(rows) if len(asked) else {}
-        supports = [reduce(int.__and__, (bitmaps.get(i, 0) for i in items)).bit_count() for items in asked["items"]]
-        return pd.DataFrame({"block": key[0], "items": asked["items"], "support": supports})
-
-    found, found_path = materialize(kept.groupBy("block").applyInPandas(mine, schema))
-    seen = found.groupBy("items").agg(F.sum("support").alias("support"), F.collect_list("block").alias("blocks"))
-    at_most = F.col("support") + (blocks - F.size("blocks")) * (least - 1)
-    everywhere = F.sequence(F.lit(0), F.lit(blocks - 1))
-    asked = seen.where(at_most >= min_support).select("items", F.explode(F.array_except(everywhere, "blocks")).alias("block"))
-    counted = kept.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(count, schema)
-    total = found.unionByName(counted).groupBy("items").agg(F.sum("support").alias("support"))
-    result, _ = materialize(total.where(F.col("support") >= min_support))
-    for path in (kept_path, found_path):
-        remove_table(spark, path)
-    return result
+    return mine(pairs, int(min_support), 1, max_size, entries=block)
