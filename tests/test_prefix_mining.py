@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from basketry.operators.mining import frequent_k_occurrences
 from basketry.operators.prefix_mining import mine
 from brute import frequent, tids_of
 from conftest import pairs_df
@@ -30,3 +31,10 @@ def test_sets_with_items_kept_apart(spark):
     rows, apart = lines(9), [["a", "c"], ["b", "h"]]
     got = supports_of(mine(pairs_df(spark, rows), 9, apart=spark.createDataFrame([(p,) for p in apart], "items array<string>")))
     assert got == {s: n for s, n in frequent(rows, 9).items() if not any(set(p) <= set(s) for p in apart)}
+
+
+def test_transactions_of_single_items(spark):
+    rows = lines(10)
+    supports, held = frequent_k_occurrences(pairs_df(spark, rows), 9, 1)
+    assert supports_of(supports) == frequent(rows, 9, 1, 1)
+    assert sorted((r["items"][0], r.tid) for r in held.collect()) == sorted((i, t) for (i,) in frequent(rows, 9, 1, 1) for t in tids_of(rows, [i]))
