@@ -24,57 +24,94 @@ from basketry.session import materialize, remove_table
 
 #: Items in all the parts that one task mines together, at most.
 ENTRIES = 4_000_000
+#: Pairs of items that are counted together, at most, unless they are those of one item.
+PAIRS = 1 << 20
 #: Transactions of a set that are given in one row, at most.
 TIDS = 65_536
 
 
-def _grow(items: np.ndarray, lengths: np.ndarray, rows: np.ndarray, least: int, room: int, last: bool) -> Iterator[tuple[list[int], int, np.ndarray]]:
-    """(items, support, rows) of the frequent sets of up to ``room`` items in baskets laid end to end, each ascending.
+def _grow(items: np.ndarray, lengths: np.ndarray, rows: np.ndarray, least: int, fewest: int, most: int | None,
+          with_rows: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(sets, supports, rows) of the frequent sets of ``fewest`` to ``most`` items in baskets laid end to end, each ascending.
 
-    ``rows`` numbers the baskets. Sets of ``room`` items come with no rows unless ``last``.
+    They come in blocks of sets of one size, a set in each line of ``sets``. ``rows`` numbers the baskets. With ``with_rows``
+    a block has the baskets of its first set, then those of the next, and so on. Pairs are counted for many items at once.
     """
     counts = np.bincount(items)
     common = np.flatnonzero(counts >= least)
-    if room == 1 and not last:
-        yield from (([item], support, rows[:0]) for item, support in zip(common.tolist(), counts[common].tolist()))
-        return
+    supports, width = counts[common], len(common)
     place = np.full(len(counts), -1)
-    place[common] = np.arange(len(common))
+    place[common] = np.arange(width)
     items, basket = place[items], np.repeat(np.arange(len(lengths)), lengths)
     kept = items >= 0
     items, basket = items[kept], basket[kept]
-    begins = np.searchsorted(basket, np.arange(len(lengths)))
-    order, upto = np.argsort(items, kind="stable"), np.cumsum(counts[common])
-    for item, support, end in zip(common.tolist(), counts[common].tolist(), upto.tolist()):
-        at = order[end - support:end]
-        held = basket[at]
-        yield [item], support, rows[held]
-        before = at - begins[held]
-        if room > 1 and np.count_nonzero(before) >= least:
-            inside = np.repeat(at - np.cumsum(before), before) + np.arange(before.sum())
-            for more, n, where in _grow(items[inside], before, rows[held], least, room - 1, last):
-                yield [item, *common[more].tolist()], n, where
+    order = np.argsort(items, kind="stable")
+    if fewest <= 1 and width:
+        yield common[:, None], supports, rows[basket[order]] if with_rows else rows[:0]
+    if width < 2 or most == 1:
+        return
+    before = order - np.searchsorted(basket, np.arange(len(lengths)))[basket[order]]
+    ends = np.concatenate([[0], np.cumsum(supports)])
+    upto = np.concatenate([[0], np.cumsum(before)])[ends]
+    begin = 0
+    while begin < width:
+        end = min(np.searchsorted(upto, upto[begin] + PAIRS, "right") - 1, begin + PAIRS // width)
+        end = max(begin + 1, end)
+        at, more = order[ends[begin]:ends[end]], before[ends[begin]:ends[end]]
+        other = items[np.repeat(at - np.cumsum(more), more) + np.arange(more.sum())]
+        pair = np.repeat((items[at] - begin) * width, more) + other
+        together = np.bincount(pair, minlength=1)
+        found = np.flatnonzero(together >= least)
+        if len(found):
+            first, second = found // width + begin, found % width
+            often = together[pair] >= least if with_rows or most != 2 else None
+            if fewest <= 2:
+                held = rows[:0]
+                if with_rows:
+                    held = rows[np.repeat(basket[at], more)[often][np.argsort(pair[often], kind="stable")]]
+                yield np.column_stack([common[first], common[second]]), together[found], held
+            if most != 2:
+                inside = np.concatenate([[0], np.cumsum(often)])[np.concatenate([[0], np.cumsum(more)])]
+                other, sizes = other[often], np.diff(inside)
+                for item in (begin + np.flatnonzero(np.bincount(first - begin) > 1)).tolist():
+                    a, b = ends[item] - ends[begin], ends[item + 1] - ends[begin]
+                    wide = sizes[a:b] > 1
+                    larger = _grow(other[inside[a]:inside[b]][np.repeat(wide, sizes[a:b])], sizes[a:b][wide], rows[basket[at[a:b][wide]]],
+                                   least, max(2, fewest - 1), None if most is None else most - 1, with_rows)
+                    for sets, n, where in larger:
+                        yield np.column_stack([np.full(len(sets), common[item]), common[sets]]), n, where
+        begin = end
 
 
 def _sets_of(parts: pa.Table, min_support: int, min_size: int, max_size: int | None, with_tids: bool) -> pa.Table:
     """(codes, support[, tids]) of the frequent sets that grow from the one path of ``parts``."""
     path = [int(code) for code in parts["path"][0].as_py().split(",")]
     baskets = parts["basket"].combine_chunks()
-    names, items = np.unique(baskets.flatten().to_numpy(), return_inverse=True)
-    room = len(names) if max_size is None else min(len(names), max_size - len(path))
-    codes, supports, tids = [], [], []
-    for found, support, rows in _grow(items, np.diff(baskets.offsets.to_numpy()), np.arange(len(baskets)), min_support, room, with_tids):
-        if len(path) + len(found) < min_size:
-            continue
-        for begin in range(0, support if with_tids else 1, TIDS):
-            codes.append(path + names[found].tolist())
-            supports.append(support)
-            tids.append(rows[begin:begin + TIDS])
-    out = {"codes": pa.array(codes, pa.list_(pa.int32())), "support": pa.array(supports, pa.int64())}
+    items = baskets.flatten().to_numpy()
+    # Few items with high codes are numbered anew, so that counting takes no longer than reading them.
+    names, items = np.unique(items, return_inverse=True) if items.max() >= len(items) else (np.arange(items.max() + 1), items)
+    most = None if max_size is None else max_size - len(path)
+    none = np.zeros(0, int)
+    codes, sizes, supports, pieces, tids = [none.astype(np.int32)], [none], [none], [none], [none]
+    for sets, n, rows in _grow(items, np.diff(baskets.offsets.to_numpy()), np.arange(len(baskets)), min_support, min_size - len(path), most, with_tids):
+        found = np.column_stack([np.tile(np.array(path, np.int32), (len(sets), 1)), names[sets].astype(np.int32)])
+        if with_tids:
+            again = -(-n // TIDS)
+            piece = np.full(again.sum(), TIDS)
+            piece[np.cumsum(again) - 1] = n - (again - 1) * TIDS
+            found, n = np.repeat(found, again, axis=0), np.repeat(n, again)
+            pieces.append(piece)
+            tids.append(rows)
+        codes.append(found.ravel())
+        sizes.append(np.full(len(found), found.shape[1]))
+        supports.append(n)
+
+    def lists(values: pa.Array, lengths: list[np.ndarray]) -> pa.Array:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.concatenate(lengths))]), pa.int32()), values)
+
+    out = {"codes": lists(pa.array(np.concatenate(codes)), sizes), "support": pa.array(np.concatenate(supports), pa.int64())}
     if with_tids:
-        ends = np.cumsum([0, *map(len, tids)])
-        held = parts["tid"].combine_chunks().take(pa.array(np.concatenate([np.zeros(0, int), *tids])))
-        out["tids"] = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), held)
+        out["tids"] = lists(parts["tid"].combine_chunks().take(pa.array(np.concatenate(tids))), pieces)
     return pa.table(out)
 
 
@@ -101,11 +138,12 @@ def mine(pairs: DataFrame, min_support: int, min_size: int = 1, max_size: int |
     numbered = write(dense_numbering(frequent, ["_rarity"], "code").withColumn("code", F.col("code").cast("int")))
     found = []
     if max_size is None or max_size > 1:
+        narrow = "smallint" if numbered.count() < 1 << 15 else "int"  # most of what is shuffled are codes
         tid = ["tid"] if with_tids else []
         columns = ["codes", "support", *(["tids"] if with_tids else [])]
         schema = "codes array<int>, support long" + (f", tids array<{pairs.schema['tid'].dataType.simpleString()}>" if with_tids else "")
         baskets = (lines.join(numbered.select(*keys, "item", "code"), [*keys, "item"]).groupBy(*keys, "tid")
-                   .agg(F.array_sort(F.collect_set("code")).alias("basket")).where(F.size("basket") > 1))
+                   .agg(F.array_sort(F.collect_set(F.col("code").cast(narrow))).alias("basket")).where(F.size("basket") > 1))
         parts = write(baskets.select(*tid, "basket")).withColumn("path", F.lit(None).cast("string"))
         size = 1
         while True:

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
+from basketry.operators import prefix_mining
 from basketry.operators.mining import frequent_k_occurrences
 from basketry.operators.prefix_mining import mine
-from brute import frequent, tids_of
+from brute import baskets_of, frequent, tids_of
 from conftest import pairs_df
 from test_other_miners import lines, supports_of
 
@@ -38,3 +40,18 @@ def test_transactions_of_single_items(spark):
     supports, held = frequent_k_occurrences(pairs_df(spark, rows), 9, 1)
     assert supports_of(supports) == frequent(rows, 9, 1, 1)
     assert sorted((r["items"][0], r.tid) for r in held.collect()) == sorted((i, t) for (i,) in frequent(rows, 9, 1, 1) for t in tids_of(rows, [i]))
+
+
+@pytest.mark.parametrize("at_once", [1, 100, 1 << 20])
+def test_pairs_counted_for_many_items_at_once(monkeypatch, at_once):
+    monkeypatch.setattr(prefix_mining, "PAIRS", at_once)
+    rows = lines(11)
+    tids, baskets = zip(*baskets_of(rows).items())
+    names, items = np.unique(np.concatenate([sorted(b) for b in baskets]), return_inverse=True)
+    blocks = list(prefix_mining._grow(items, np.array([len(b) for b in baskets]), np.arange(len(baskets)), 9, 1, 3, True))
+    got = {}
+    for sets, supports, held in blocks:
+        for found, where in zip(names[sets].tolist(), np.split(held, np.cumsum(supports)[:-1])):
+            got[tuple(sorted(found))] = sorted(tids[i] for i in where)
+    assert got == {s: tids_of(rows, s) for s in frequent(rows, 9, 1, 3)}
+    assert sum(sets.shape[1] == 2 for sets, _, _ in blocks) == 1 or at_once < 1 << 20
