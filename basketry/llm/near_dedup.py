@@ -45,6 +45,8 @@ EQUAL_VALUES = 40
 RUN_SHINGLES, OVERLAP = 4_000_000, 256
 #: Bits of a shingle by which its frequency is counted, and holders of a shingle that one join task takes.
 FREQUENCY_BITS, HOLDERS = 18, 1000
+#: Bits of the filter that picks the texts to confirm: 4 MB, whatever the number of documents.
+FILTER_BITS = 1 << 25
 
 _FACTORS = np.random.default_rng(20_240_601).integers(1, 1 << 63, SIGNATURE_VALUES, dtype=np.uint64) | np.uint64(1)
 
@@ -251,6 +253,19 @@ def _links_apart(members: DataFrame, found: DataFrame, width: int, percent: int)
     return pairs.join(x, "x").join(y, "y").select("x_node", "y_node", "x_set", "y_set").mapInArrow(compare, "src long, dst long")
 
 
+def _likely_among(texts: DataFrame, members: DataFrame) -> DataFrame:
+    """``texts`` without most of those whose node is not in ``members``, and with all the others.
+
+    The nodes of ``members`` are marked in a bitmap of fixed size, so that texts are picked where they are read.
+    """
+    bit = F.pmod(F.xxhash64("node"), F.lit(FILTER_BITS)) + 1
+    block, place = F.bitmap_bucket_number(bit), F.bitmap_bit_position(bit)
+    marks = members.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(place).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    return (texts.withColumn("block", block).join(F.broadcast(marks), "block")
+            .where(F.getbit(byte, (place % 8).cast("int")) == 1).select(texts.columns))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, run_shingles: int = RUN_SHINGLES) -> DataFrame:
     """The near-duplicate group of each row of ``docs`` (doc_id, text).
 
@@ -274,8 +289,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, run_shin
     members = nodes.join(clusters, "node").select("node", F.col("component").alias("cluster"), "set_key", "signature", "n_shingles")
     weights = members.groupBy("cluster").agg(F.sum("n_shingles").alias("weight"))
     members, _ = materialize(members.join(weights, "cluster"))
-    # Few documents are in clusters, so a narrow list of them picks their texts before anything is shuffled.
-    read = texts.withColumnRenamed("doc_id", "node").join(members.select("node"), "node", "left_semi")
+    # Few documents are in clusters, so their texts are picked before anything is shuffled.
+    read = _likely_among(texts.withColumnRenamed("doc_id", "node"), members)
 
     def confirmed(rows: DataFrame) -> DataFrame:
         return rows.mapInArrow(lambda b: _confirm(b, width, percent, run_shingles), links)

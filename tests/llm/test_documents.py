@@ -111,6 +111,17 @@ def test_no_link_of_a_large_cluster_depends_on_its_runs(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == brute_components(texts, 2)
 
 
+@pytest.mark.parametrize(("bits", "most"), [(1 << 25, 110), (1 << 12, 400)])
+def test_texts_of_clusters_are_picked_before_a_shuffle(spark, monkeypatch, bits, most):
+    monkeypatch.setattr(near_dedup, "FILTER_BITS", bits)
+    texts = spark.range(-500, 1500).selectExpr("id AS node", "CAST(id AS string) AS text")
+    wanted = texts.where("node % 20 = 0").select("node")
+    found = near_dedup._likely_among(texts, wanted)
+    assert found.columns == texts.columns
+    nodes = [r.node for r in found.collect()]
+    assert {r.node for r in wanted.collect()} <= set(nodes) and len(nodes) == len(set(nodes)) <= most
+
+
 def test_near_duplicates_of_nothing(empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
