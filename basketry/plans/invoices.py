@@ -20,7 +20,7 @@ from basketry.functions.layouts import basket_line, itemset_line, mapping_line
 from basketry.operators import encoding, estimates, mining, occurrences, rules, summaries, tidsets, validation
 from basketry.operators.graph import connected_components
 from basketry.operators.itemsets import distinct_itemsets, itemsets_of_size, with_support
-from basketry.session import new_run_dir
+from basketry.session import new_run_dir, reliable_checkpoint
 from basketry.sinks.text import write_table, write_text
 from basketry.sources.tables import basket_lines, invoice_lines, product_catalog
 
@@ -73,6 +73,20 @@ def _with_ids(sets: DataFrame, dictionary: DataFrame, columns: list[str]) -> Dat
     return mapped.select(*[F.col("ids").alias("items") if c == "items" else F.col(c) for c in columns])
 
 
+def _with_ids_by_place(sets: DataFrame, dictionary: DataFrame, k: int) -> DataFrame:
+    """``sets`` of ``k`` items each, with ids in place of the codes.
+
+    The dictionary is joined once for each place, so sets with long lists of transactions need not be shuffled for it.
+    """
+    names = reliable_checkpoint(dictionary)
+    mapped = sets
+    for at in range(k):
+        name = names.select(F.col("item").alias("_item"), F.col("item_id").alias(f"_{at}"))
+        mapped = mapped.join(name, F.get("items", F.lit(at)) == F.col("_item")).drop("_item")
+    ids = F.array(*[f"_{at}" for at in range(k)]).alias("items")
+    return mapped.select(*[ids if c == "items" else F.col(c) for c in sets.columns])
+
+
 # Sources, dictionaries and baskets
 
 def transaction_items(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,9 +175,8 @@ def pair_candidates(spark: SparkSession, tables_dir: str, min_support: int = MIN
 
 def _frequent_sets_with_tids(pairs: DataFrame, min_support: int, k: int) -> DataFrame:
     """(items, support, tids) of the frequent k-sets, items as ids."""
-    supports, rows = mining.frequent_k_occurrences(pairs, min_support, k)
-    sets = mining.with_tidsets(supports, rows)
-    return _with_ids(sets, encoding.item_dictionary(pairs), ["items", "support", "tids"])
+    sets = mining.frequent_k_tidsets(pairs, min_support, k)
+    return _with_ids_by_place(sets, encoding.item_dictionary(pairs), k)
 
 
 def frequent_pairs(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:

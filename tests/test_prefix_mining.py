@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from basketry.operators import prefix_mining
-from basketry.operators.mining import frequent_k_occurrences
+from basketry.operators.mining import frequent_k_occurrences, frequent_k_tidsets
 from basketry.operators.prefix_mining import mine
 from brute import baskets_of, frequent, tids_of
 from conftest import pairs_df
@@ -55,3 +55,11 @@ def test_pairs_counted_for_many_items_at_once(monkeypatch, at_once):
             got[tuple(sorted(found))] = sorted(tids[i] for i in where)
     assert got == {s: tids_of(rows, s) for s in frequent(rows, 9, 1, 3)}
     assert sum(sets.shape[1] == 2 for sets, _, _ in blocks) == 1 or at_once < 1 << 20
+
+
+@pytest.mark.parametrize("at_once", [3, 65_536])
+def test_sets_with_all_their_transactions_in_one_row(spark, monkeypatch, at_once):
+    monkeypatch.setattr(prefix_mining, "TIDS", at_once)
+    rows = lines(12)
+    got = [(tuple(r["items"]), r["support"], r["tids"]) for r in frequent_k_tidsets(pairs_df(spark, rows), 9, 3).collect()]
+    assert sorted(got) == sorted((s, n, tids_of(rows, s)) for s, n in frequent(rows, 9, 3, 3).items())
