@@ -93,3 +93,11 @@ def test_itemset_row_steps(spark):
     kept = with_support(distinct_itemsets(itemsets_of_size(df, 3)))
     assert [(list(r["items"]), r.support) for r in kept.collect()] == [(["A", "B", "C"], 2)]
     assert with_support(df).where("size(items) = 2").first().support == 0
+
+
+def test_grid_of_pairs_grows_from_the_list_of_items(spark):
+    pairs = pairs_df(spark, [(f"t{i}", f"i{i:02}") for i in range(30)])
+    grid = tidsets.pair_candidates(pairs, encoding.item_dictionary(pairs), 1)
+    # Rows made by exploding a small table look few to the optimizer, which would send all of them to every task.
+    assert "Generate explode" not in grid._jdf.queryExecution().executedPlan().toString()
+    assert grid.groupBy(F.size("tids").alias("n")).count().orderBy("n").collect() == [(0, 30 * 29), (1, 30)]
