@@ -256,9 +256,9 @@ def frequent_itemsets(spark: SparkSession, tables_dir: str, min_support: int = M
 def itemset_occurrences(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT) -> DataFrame:
     """(items, tid): one row per frequent triple and transaction holding it."""
     pairs = _pairs(spark, tables_dir)
-    supports, rows = mining.frequent_k_occurrences(pairs, min_support, 3)
-    ids = set_ids(supports, encoding.item_dictionary(pairs))
-    return rows.join(ids, "items").select(F.col("ids").alias("items"), "tid")
+    mining.check_min_support(min_support)
+    found = mining.mine(pairs, int(min_support), 3, 3, with_tids=True).select("items", "tids")
+    return _with_ids_by_place(found, encoding.item_dictionary(pairs), 3).select("items", F.explode("tids").alias("tid"))
 
 
 def line_triple_mining(spark: SparkSession, tables_dir: str, min_support: int = MIN_SUPPORT,
